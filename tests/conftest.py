@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
 
+import time
+
 import duckdb
 import pandas as pd
 import pytest
 
 from tidewater.session import build_session
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ("topic_messages", "alarm_rules", "alarm_rule_relations", "alarm_rule_identifications",
           "alarm_rule_conditions", "security_areas", "station_nodes", "geo_features",
           "site_readings", "kpi_vectors")
@@ -62,39 +68,54 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
         path = f"{tables_dir}/{t}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [c[0] for c in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=cols, dtype=object)
 
 
 def _norm(v):
-    if v is None:
+    """A comparable, order-insensitive form of one value from either engine."""
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not isinstance(v, (int, float)):
+        seq = v.tolist() if hasattr(v, "tolist") else v
+        if not isinstance(seq, list):
+            return _norm(seq)
+        return tuple(_norm(x) for x in seq)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        f = float(v)
+        if math.isnan(f):
             return "NaN"
-        return round(v, 6)
+        if f.is_integer() and abs(f) < 2 ** 53:
+            return int(f)
+        return round(f, 6)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
-    if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat() if not hasattr(v, "year") or hasattr(v, "hour") else v.isoformat()
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return pd.Timestamp(v).isoformat()
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).isoformat()
     return v
 
 
 def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in pdf[list(columns)].astype(object).itertuples(index=False):
-        out.append(tuple(None if (x is pd.NaT or (not isinstance(x, (list, tuple, dict)) and not hasattr(x, "tolist") and pd.isna(x) and not (isinstance(x, float) and math.isnan(x) and False))) else _norm(x) for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return sorted(out, key=repr)
 
 
 def assert_same(sdf, ddf: pd.DataFrame, columns=None):
     columns = list(columns or sdf.columns)
-    left = rows_of(sdf.toPandas(), columns)
+    left = sorted((tuple(_norm(r[c]) for c in columns) for r in sdf.collect()), key=repr)
     right = rows_of(ddf, columns)
     assert len(left) == len(right), f"row counts differ: spark {len(left)} duckdb {len(right)}"
     for a, b in zip(left, right):

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,7 +173,6 @@ HULL_TYPE = "struct<kind:string, corners:int, area:double>"
 
 def convex_hull_summary(verts: Column) -> Column:
     """Kind, corner count and area of the convex hull of each vertex list (Arrow batches)."""
-    import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf(HULL_TYPE)

@@ -52,8 +52,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(_data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(f"{_data_root()}/odd") else f"{_data_root()}/odd"
+    return f"{_data_root()}/odd"
 
 
 @pytest.fixture()

@@ -84,7 +84,7 @@ def _split(staged: DataFrame, keep: Sequence[str], names: Sequence[str], value:
     if strict:
         guard = F.when(F.col("problem").isNotNull(),
                        F.raise_error(F.concat(F.lit("bad record: "), F.col("problem"))))
-        rows = staged.select(*keep, *names, guard.alias("_guard")).drop("_guard")
+        rows = staged.where(guard.isNull()).select(*keep, *names)
     else:
         rows = staged.where(F.col("problem").isNull()).select(*keep, *names)
     rejects = staged.where(F.col("problem").isNotNull()).select(*keep, value, "problem")

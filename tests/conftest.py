@@ -20,7 +20,7 @@ time.tzset()
 
 TABLES = ("topic_messages", "alarm_rules", "alarm_rule_relations", "alarm_rule_identifications",
           "alarm_rule_conditions", "security_areas", "station_nodes", "geo_features",
-          "site_readings", "kpi_vectors")
+          "site_readings", "kpi_vectors", "documents")
 
 
 def _data_root() -> str:

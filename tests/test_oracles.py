@@ -84,3 +84,19 @@ def test_percentiles_within_one_percent_of_rank(spark, tables_dir):
             hi = np.searchsorted(vals, v, side="right")
             target = q * len(vals)
             assert lo - 1 - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1
+
+
+def test_search_fetch(spark, tables_dir):
+    assert_same(stations.search_index_fetch(spark, tables_dir), duck(tables_dir, stations.SEARCH_FETCH_SQL))
+
+
+def test_topic_messages_are_keyless_json(spark, tables_dir):
+    import json
+    msgs = flows.flow_totals_to_topic(spark, tables_dir)
+    assert msgs.columns == ["topic", "value"]
+    expected = duck(tables_dir, flows.FLOW_ROLLUP_SQL)
+    got = sorted((json.dumps(json.loads(r.value), sort_keys=True) for r in msgs.collect()))
+    want = sorted(json.dumps({k: (None if v is None else (int(v) if isinstance(v, (int,)) or hasattr(v, "is_integer") and not isinstance(v, str) else v))
+                              for k, v in row.items() if v is not None}, sort_keys=True)
+                  for row in expected.to_dict("records"))
+    assert got == want

@@ -17,7 +17,7 @@ from tidewater.plans.stations import logical_points
 
 def _poly(spark, rows):
     df = spark.createDataFrame(rows, "id string, area string")
-    return df.withColumn("geometry", geo.from_geojson("area"))
+    return geo.with_geojson_geometry(df, "area", "geometry")
 
 
 SQUARE_WITH_HOLE = json.dumps({"type": "Polygon", "coordinates": [
@@ -47,12 +47,12 @@ def test_wkt_parsing_and_round_trip(spark):
              "MULTILINESTRING ((0 0, 1 1), (2 2, 3 3))", "POLYGON ((0 0, 1 0, 1 1, 0 0))",
              "MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)), ((5 5, 6 5, 6 6, 5 5), (5.1 5.1, 5.2 5.1, 5.2 5.2, 5.1 5.1)))",
              "POINT EMPTY", "LINESTRING (0 0)", "POLYGON ((0 0, 1 0, 1 1))", "garbage", None]
-    df = spark.createDataFrame([(t,) for t in texts], "wkt string").withColumn("g", geo.from_wkt("wkt"))
+    df = geo.with_wkt_geometry(spark.createDataFrame([(t,) for t in texts], "wkt string"), "wkt", "g")
     rows = df.collect()
     kinds = [r.g.kind if r.g else None for r in rows]
     assert kinds == ["Point", "MultiPoint", "MultiPoint", "LineString", "MultiLineString", "Polygon",
                      "MultiPolygon", None, None, None, None, None]
-    back = df.where("g IS NOT NULL").select(geo.from_wkt(geo.to_wkt("g")).alias("h"), "g").collect()
+    back = geo.with_wkt_geometry(df.where("g IS NOT NULL").select(geo.to_wkt("g").alias("t"), "g"), "t", "h").collect()
     assert all(r.h == r.g for r in back)
 
 
@@ -123,7 +123,7 @@ def test_distance_hull_and_buffer(spark):
     df = spark.createDataFrame([(1,)], "k int")
     one = spark.createDataFrame([("LINESTRING (0 0, 1 1, 2 2)",), ("POINT (1 1)",), ("POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))",)],
                                 "wkt string")
-    hulls = one.select(sp.convex_hull_summary(geo.vertices(geo.from_wkt("wkt"))).alias("h")).collect()
+    hulls = geo.with_wkt_geometry(one, "wkt", "g").select(sp.convex_hull_summary(geo.vertices("g")).alias("h")).collect()
     assert [(h.h.kind, h.h.corners, h.h.area) for h in hulls] == [("LineString", 2, 0.0), ("Point", 1, 0.0), ("Polygon", 4, 4.0)]
     xs, ys = sp.buffer_point(F.lit(0.0), F.lit(0.0), 1.0)
     ring = df.select(xs.alias("xs"), ys.alias("ys")).first()

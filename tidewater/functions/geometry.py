@@ -15,7 +15,7 @@ Spark's JVM and scale with the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,89 +35,107 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _ok_vertices(arr: Column, depth: int) -> Column:
-    """Every vertex of a nested array (vertex depth ``depth``) has two non-null numbers."""
-    flat = arr
-    for _ in range(depth - 1):
-        flat = F.flatten(flat)
-    return F.forall(flat, lambda v: (F.size(v) == 2) & v[0].isNotNull() & v[1].isNotNull())
+def _valid_parts(kind: Column, parts: Column) -> Column:
+    """Shape rules per kind: vertex counts, ring closure and two numbers per vertex."""
+    def xy(v):
+        return (F.size(v) == 2) & v[0].isNotNull() & v[1].isNotNull()
 
+    def closed(r):
+        last = F.element_at(r, -1)
+        return (F.size(r) >= 4) & (r[0][0] == last[0]) & (r[0][1] == last[1])
 
-def _closed_rings(parts: Column) -> Column:
-    """Every ring has at least four vertices and ends where it starts."""
-    return F.forall(parts, lambda p: F.forall(
-        p, lambda r: (F.size(r) >= 4) & (r[0][0] == F.element_at(r, -1)[0]) & (r[0][1] == F.element_at(r, -1)[1])))
+    single = F.forall(parts, lambda p: (F.size(p) == 1) & (F.size(p[0]) == 1))
+    lines = F.forall(parts, lambda p: (F.size(p) == 1) & (F.size(p[0]) >= 2))
+    polys = F.forall(parts, lambda p: (F.size(p) >= 1) & F.forall(p, closed))
+    one = F.size(parts) == 1
+    shape = (F.when(kind.isin("Point"), one & single).when(kind == "MultiPoint", single)
+             .when(kind == "LineString", one & lines).when(kind == "MultiLineString", lines)
+             .when(kind == "Polygon", one & polys).when(kind == "MultiPolygon", polys).otherwise(F.lit(False)))
+    return ((F.size(parts) >= 1) & F.forall(parts, lambda p: F.forall(p, lambda r: F.forall(r, xy))) & shape)
 
 
-def from_wkt(text: Column | str) -> Column:
-    """Parse WKT into the geometry struct; null for null, EMPTY or malformed text.
+def _geometry(kind: Column, parts_json: Column) -> Column:
+    parts = F.from_json(parts_json, PARTS)
+    return F.when(kind.isNotNull() & parts.isNotNull() & _valid_parts(kind, parts),
+                  F.struct(kind.alias("kind"), parts.alias("parts")))
 
-    Lines need two vertices and polygon rings four with the first repeated
-    last; coordinates are 2D.
-    """
-    t = _c(text)
-    kind = F.upper(F.regexp_extract(t, r"^\s*([A-Za-z]+)\s*\(", 1))
+
+def _stage(df: DataFrame, out: str, kind: Column, parts_json: Column, temp: tuple[str, ...]) -> DataFrame:
+    staged = df.withColumn("_gk", kind).withColumn("_gs", parts_json)
+    staged = staged.withColumn("_gp", F.from_json("_gs", PARTS))
+    k, parts = F.col("_gk"), F.col("_gp")
+    geom = F.when(k.isNotNull() & parts.isNotNull() & _valid_parts(k, parts),
+                  F.struct(k.alias("kind"), parts.alias("parts")))
+    return staged.withColumn(out, geom).drop("_gk", "_gs", "_gp", *temp)
+
+
+def _wkt_kind(t: Column) -> Column:
+    word = F.upper(F.regexp_extract(t, r"^\s*([A-Za-z]+)\s*\(", 1))
+    return F.element_at(F.create_map(*[x for k, v in WKT_NAMES.items() for x in (F.lit(k), F.lit(v))]), word)
+
+
+def _wkt_parts_json(t: Column, kind: Column) -> Column:
+    """WKT coordinates rewritten as JSON nested part > ring > vertex > [x, y]."""
     body = F.regexp_extract(t, r"^\s*[A-Za-z]+\s*(\(.*\))\s*$", 1)
-    js = F.translate(F.regexp_replace(body, rf"({_NUM})\s+({_NUM})", "[$1,$2]"), "()", "[]")
-    safe = F.when(body != "", js)
-    d2 = F.from_json(safe, RING)
-    d3 = F.from_json(safe, PART)
-    d4 = F.from_json(safe, PARTS)
-    point = F.when((F.size(d2) == 1) & _ok_vertices(d2, 1), F.array(F.array(d2)))
-    line = F.when((F.size(d2) >= 2) & _ok_vertices(d2, 1), F.array(F.array(d2)))
-    poly = F.when((F.size(d3) >= 1) & _ok_vertices(d3, 2), F.array(d3))
-    mpoint = F.coalesce(
-        F.when((F.size(d3) >= 1) & F.forall(d3, lambda r: F.size(r) == 1) & _ok_vertices(d3, 2),
-               F.transform(d3, lambda r: F.array(r))),
-        F.when((F.size(d2) >= 1) & _ok_vertices(d2, 1), F.transform(d2, lambda v: F.array(F.array(v)))))
-    mline = F.when((F.size(d3) >= 1) & F.forall(d3, lambda r: F.size(r) >= 2) & _ok_vertices(d3, 2),
-                   F.transform(d3, lambda r: F.array(r)))
-    mpoly = F.when((F.size(d4) >= 1) & F.forall(d4, lambda p: F.size(p) >= 1) & _ok_vertices(d4, 3), d4)
-    parts = (F.when(kind == "POINT", point).when(kind == "LINESTRING", line)
-             .when(kind == "POLYGON", F.when(_closed_rings(poly), poly))
-             .when(kind == "MULTIPOINT", mpoint).when(kind == "MULTILINESTRING", mline)
-             .when(kind == "MULTIPOLYGON", F.when(_closed_rings(mpoly), mpoly)))
-    name = F.element_at(F.create_map(*[x for k, v in WKT_NAMES.items() for x in (F.lit(k), F.lit(v))]), kind)
-    return F.when(parts.isNotNull(), F.struct(name.alias("kind"), parts.alias("parts")))
-
-
-def from_geojson(text: Column | str, kinds: tuple[str, ...] = ("Polygon", "MultiPolygon")) -> Column:
-    """Parse a GeoJSON geometry object into the geometry struct; null when invalid.
+    js = F.regexp_replace(F.translate(F.regexp_replace(body, rf"({_NUM})\s+({_NUM})", "[$1,$2]"), "()", "[]"),
+                          r"\s+", "")
+    inner = F.expr("substring(_wj, 2, length(_wj) - 2)")
+    nested = F.regexp_replace(inner, r"\]\],\[\[", "]]],[[[")
+    flat = F.regexp_replace(inner, r"\],\[", "]]],[[[")
+    multi_flat = (kind == "MultiPoint") & ~body.rlike(r"^\(\s*\(")
+    return (F.when(kind.isin("Point", "LineString"), F.concat(F.lit("[["), F.col("_wj"), F.lit("]]")))
+            .when(kind == "Polygon", F.concat(F.lit("["), F.col("_wj"), F.lit("]")))
+            .when(kind == "MultiPolygon", F.col("_wj"))
+            .when(multi_flat, F.concat(F.lit("[[["), flat, F.lit("]]]")))
+            .when(kind.isin("MultiPoint", "MultiLineString"), F.concat(F.lit("[["), nested, F.lit("]]")))), js
+
+
+def with_wkt_geometry(df: DataFrame, text: str = "wkt", out: str = "geometry") -> DataFrame:
+    """Add ``out``: the WKT in ``text`` parsed into the geometry struct.
+
+    Null for null, EMPTY or malformed text. Lines need two vertices and
+    polygon rings four with the first repeated last; coordinates are 2D.
+    The text is rewritten into one JSON nesting for all kinds and decoded
+    once, so the parse stays a small expression wherever it is used.
+    """
+    t = F.col(text)
+    kind = _wkt_kind(t)
+    parts_json, js = _wkt_parts_json(t, kind)
+    staged = df.withColumn("_wj", F.when(kind.isNotNull(), js))
+    return _stage(staged, out, kind, parts_json, ("_wj",))
+
+
+def with_geojson_geometry(df: DataFrame, text: str = "area", out: str = "geometry",
+                          kinds: tuple[str, ...] = ("Polygon", "MultiPolygon")) -> DataFrame:
+    """Add ``out``: the GeoJSON geometry in ``text`` parsed into the geometry struct.
 
     The text must be well-formed JSON whose ``type`` is one of ``kinds``
-    (case matters); polygon rings need four positions with the last equal to
-    the first. Positions keep their first two numbers.
+    (case matters); polygon rings need four positions with the last equal
+    to the first. Positions keep their first two numbers. Invalid text
+    gives null.
     """
     schema = T.StructType([T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType()),
                            T.StructField("_corrupt", T.StringType())])
-    j = F.from_json(_c(text), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    well_formed = j.isNotNull() & j["_corrupt"].isNull() & F.ltrim(_c(text)).startswith("{")
-    typ, coords = j["type"], j["coordinates"]
-    pos = T.ArrayType(T.DoubleType())
-
-    def xy(v):
-        return F.when((F.size(v) >= 2) & v[0].isNotNull() & v[1].isNotNull(), F.slice(v, 1, 2))
-
-    def clean_ring(r):
-        return F.when(F.forall(r, lambda v: xy(v).isNotNull()), F.transform(r, xy))
-
-    p2 = F.from_json(coords, T.ArrayType(pos))
-    p3 = F.from_json(coords, T.ArrayType(T.ArrayType(pos)))
-    p4 = F.from_json(coords, T.ArrayType(T.ArrayType(T.ArrayType(pos))))
-    poly = F.when((F.size(p3) >= 1) & F.forall(p3, lambda r: clean_ring(r).isNotNull()),
-                  F.array(F.transform(p3, clean_ring)))
-    mpoly = F.when((F.size(p4) >= 1) & F.forall(p4, lambda p: (F.size(p) >= 1) & F.forall(
-        p, lambda r: clean_ring(r).isNotNull())), F.transform(p4, lambda p: F.transform(p, clean_ring)))
-    pt = F.from_json(coords, pos)
-    line = F.when((F.size(p2) >= 2) & F.forall(p2, lambda v: xy(v).isNotNull()), F.array(F.array(F.transform(p2, xy))))
-    parts = (F.when(typ == "Polygon", F.when(_closed_rings(poly), poly))
-             .when(typ == "MultiPolygon", F.when(_closed_rings(mpoly), mpoly))
-             .when(typ == "Point", F.when(xy(pt).isNotNull(), F.array(F.array(F.array(xy(pt))))))
-             .when(typ == "LineString", line)
-             .when(typ == "MultiPoint", F.when((F.size(p2) >= 1) & F.forall(p2, lambda v: xy(v).isNotNull()),
-                                               F.transform(p2, lambda v: F.array(F.array(xy(v)))))))
-    ok = well_formed & typ.isin(list(kinds)) & parts.isNotNull()
-    return F.when(ok, F.struct(typ.alias("kind"), parts.alias("parts")))
+    j = F.from_json(F.col(text), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    staged = df.withColumn("_jj", j)
+    ok = (F.col("_jj").isNotNull() & F.col("_jj._corrupt").isNull() & F.ltrim(F.col(text)).startswith("{")
+          & F.col("_jj.type").isin(list(kinds)))
+    kind = F.when(ok, F.col("_jj.type"))
+    c = F.col("_jj.coordinates")
+    # Normalize positions to their first two numbers after decoding; nest every kind to depth 4.
+    parts_json = (F.when(kind.isin("Point"), F.concat(F.lit("[[["), c, F.lit("]]]")))
+                  .when(kind == "LineString", F.concat(F.lit("[["), c, F.lit("]]")))
+                  .when(kind == "Polygon", F.concat(F.lit("["), c, F.lit("]")))
+                  .when(kind == "MultiPolygon", c))
+    staged = staged.withColumn("_gk", kind).withColumn(
+        "_gr", F.from_json(parts_json, T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))))
+    trimmed = F.transform("_gr", lambda p: F.transform(p, lambda r: F.transform(
+        r, lambda v: F.when(F.size(v) >= 2, F.slice(v, 1, 2)).otherwise(v))))
+    k = F.col("_gk")
+    staged = staged.withColumn("_gp", trimmed)
+    geom = F.when(k.isNotNull() & F.col("_gp").isNotNull() & _valid_parts(k, F.col("_gp")),
+                  F.struct(k.alias("kind"), F.col("_gp").alias("parts")))
+    return staged.withColumn(out, geom).drop("_jj", "_gk", "_gr", "_gp")
 
 
 def vertices(g: Column | str) -> Column:
@@ -126,11 +144,13 @@ def vertices(g: Column | str) -> Column:
 
 
 def envelope(g: Column | str) -> Column:
-    """``struct(xmin, ymin, xmax, ymax)`` of a geometry."""
-    v = vertices(g)
-    xs, ys = F.transform(v, lambda p: p[0]), F.transform(v, lambda p: p[1])
-    return F.struct(F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
-                    F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"))
+    """``struct(xmin, ymin, xmax, ymax)`` of a geometry, in one pass over its vertices."""
+    inf = float("inf")
+    start = F.struct(F.lit(inf).alias("xmin"), F.lit(inf).alias("ymin"),
+                     F.lit(-inf).alias("xmax"), F.lit(-inf).alias("ymax"))
+    return F.aggregate(vertices(g), start, lambda a, v: F.struct(
+        F.least(a["xmin"], v[0]).alias("xmin"), F.least(a["ymin"], v[1]).alias("ymin"),
+        F.greatest(a["xmax"], v[0]).alias("xmax"), F.greatest(a["ymax"], v[1]).alias("ymax")))
 
 
 def point(x: Column | str, y: Column | str) -> Column:

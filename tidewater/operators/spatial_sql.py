@@ -3,7 +3,7 @@
 The functions work on the geometry struct (see :mod:`tidewater.functions.geometry`)
 and expand inline into Catalyst expressions, so SQL that uses them keeps
 column pruning and runs in the JVM. Views carry geometry columns built by
-:func:`tidewater.functions.geometry.from_wkt` or ``from_geojson``. A join
+:func:`tidewater.functions.geometry.with_wkt_geometry` or ``with_geojson_geometry``. A join
 written as ``ON st_contains(...)`` plans as a nested loop; for large inputs
 use :func:`tidewater.operators.spatial.points_in_polygons` instead.
 """

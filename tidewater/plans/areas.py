@@ -12,18 +12,19 @@ from tidewater.operators.raster import colorize, rasterize, render_tiles, shared
 from tidewater.plans.messages import station_events
 from tidewater.plans.stations import logical_points, nodes
 from tidewater.plans.tables import table
-from tidewater.session import run_folder
+from tidewater.session import materialize, run_folder
 from tidewater.sinks.files import write_parquet
 
 
 def areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Security areas with their parsed geometry (null when the GeoJSON is not a valid polygon)."""
     a = table(spark, tables_dir, "security_areas")
-    return a.withColumn("geometry", geo.from_geojson("area"))
+    return geo.with_geojson_geometry(a, "area", "geometry")
 
 
 def valid_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return areas(spark, tables_dir).where(F.col("geometry").isNotNull())
+    """Areas with a valid polygon geometry, parsed once and materialized."""
+    return materialize(areas(spark, tables_dir).where(F.col("geometry").isNotNull()))
 
 
 def rejected_areas(spark: SparkSession, tables_dir: str) -> DataFrame:

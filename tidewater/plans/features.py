@@ -12,7 +12,7 @@ from tidewater.functions.projection import reproject_xy
 from tidewater.operators import spatial as sp
 from tidewater.operators.raster import constant_colour, rasterize, render_tiles
 from tidewater.plans.tables import table
-from tidewater.session import run_folder
+from tidewater.session import materialize, run_folder
 from tidewater.sinks.files import write_parquet, write_text
 
 RED = -65536  # opaque red as a signed 32-bit ARGB value
@@ -20,11 +20,12 @@ RED = -65536  # opaque red as a signed 32-bit ARGB value
 
 def features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature layer with its parsed geometry (null for null, EMPTY or malformed WKT)."""
-    return table(spark, tables_dir, "geo_features").withColumn("geometry", geo.from_wkt("wkt"))
+    return geo.with_wkt_geometry(table(spark, tables_dir, "geo_features"), "wkt", "geometry")
 
 
 def valid_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features(spark, tables_dir).where(F.col("geometry").isNotNull())
+    """Features with a usable geometry, parsed once and materialized."""
+    return materialize(features(spark, tables_dir).where(F.col("geometry").isNotNull()))
 
 
 def point_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def hazard_buffers(spark: SparkSession, tables_dir: str, max_lng: float = 118.87
     """Buffers of the point features at or west of ``max_lng``, kept as a view."""
     p = point_features(spark, tables_dir).where(F.col("lng").isNotNull() & (F.col("lng") <= max_lng))
     xs, ys = sp.buffer_point(F.col("x"), F.col("y"), radius)
-    b = p.select(F.col("feature_id").alias("buffer_id"), geo.polygon_from_ring(xs, ys).alias("geometry"))
+    b = materialize(p.select(F.col("feature_id").alias("buffer_id"), geo.polygon_from_ring(xs, ys).alias("geometry")))
     b.createOrReplaceTempView(view)
     return b
 

@@ -133,10 +133,17 @@ def station_nodes_to_topic(spark: SparkSession, tables_dir: str, topic: str = "s
     return msg.select("node_id", F.lit(topic).alias("topic"), "value")
 
 
-def station_nodes_index_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every node as a search document: one JSON object of all its columns."""
-    n = nodes(spark, tables_dir)
-    return rows_to_json(n, keep=("node_id",), out="doc")
+def station_nodes_index_export(spark: SparkSession, tables_dir: str, out: str | None = None,
+                               index: str = "station_nodes") -> DataFrame:
+    """Every node as a search document: one JSON object of all its columns.
+
+    With ``out`` the documents are also written there as bulk-load files.
+    """
+    docs = rows_to_json(nodes(spark, tables_dir), keep=("node_id",), out="doc")
+    if out:
+        from tidewater.sinks.search import write_bulk_files
+        write_bulk_files(docs, out, index, "node_id")
+    return docs
 
 
 STATION_POINTS_SQL = """
@@ -195,3 +202,14 @@ SELECT node_id, sys_moid AS moid, sys_type AS type, attr_itemname AS name, attr_
   attr_org AS org_id
 FROM station_nodes WHERE list_contains(labels, 'BASE_STATION_LOGIC') AND sys_moid IN (SELECT id FROM ids)
 """
+
+
+def search_index_fetch(spark: SparkSession, tables_dir: str, lang: str = "en", view: str = "documents_en") -> DataFrame:
+    """Documents whose keyword field ``lang`` equals the term exactly, from the exported index."""
+    from tidewater.sources.search import read_exported
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
+    return read_exported(docs, F.col("lang") == F.lit(lang), view)
+
+
+SEARCH_FETCH_SQL = "SELECT doc_id, text, lang, source, n_chars FROM documents WHERE lang = 'en'"
+

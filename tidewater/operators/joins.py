@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast by bounded_broadcast.
+# Largest row count and JSON-text size a side may have to be broadcast by bounded_broadcast.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is proven small: rows and bytes both bounded.
 
-    The count is one small job on a side that is expected to be small (rule
-    tables, area layers). Beyond the bound the side is left to a shuffle
-    join, which adaptive execution may still turn into a broadcast.
+    The check reads at most ``max_rows + 1`` rows of a side expected to be
+    small (rule tables, area layers, grid cells) and sums their JSON size.
+    Beyond either bound the side is left to a shuffle join, which adaptive
+    execution may still turn into a broadcast from measured sizes.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    probe = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0)).alias("b"))
+    r = probe.first()
+    return F.broadcast(df) if r["n"] <= max_rows and r["b"] <= max_bytes else df
 
 
 def join_lines(left: DataFrame, right: DataFrame, key: str = "key", value: str = "value",

@@ -128,12 +128,13 @@ def alarm_events_by_window(spark: SparkSession, tables_dir: str, width: str = "1
                     "reason", "events", "bids", "max_metric"))
 
 
-def sessionize(ev: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 86400) -> DataFrame:
+def sessionize(ev: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 300) -> DataFrame:
     """Assign a session number per ``key``: a row less than the gap after the previous one joins it.
 
     Two levels keep a hot key from landing in one task: sessions are first
-    cut inside (key, time bucket), then the partial sessions, far fewer than
-    the rows, are stitched across bucket edges per key. Returns the partial
+    cut inside (key, time bucket) (five minutes by default), then the
+    partial sessions, far fewer than the rows, are stitched across bucket
+    edges per key. Returns the partial
     sessions with ``session``, ``start``, ``end``, ``events`` and ``reasons``
     (the distinct ``reason`` values) for the caller to fold.
     """
@@ -166,15 +167,16 @@ def alarm_event_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int
 
 
 def asof_latest(events: DataFrame, readings: DataFrame, ev_key: str, ev_ts: str, rd_key: str,
-                order_cols: tuple[str, ...], payload: tuple[str, ...], bucket_seconds: int = 86400) -> DataFrame:
+                order_cols: tuple[str, ...], payload: tuple[str, ...], bucket_seconds: int = 300) -> DataFrame:
     """For each event, the reading of the same key with the greatest ``order_cols`` not after the event.
 
     ``order_cols`` starts with the reading time; later columns break ties.
-    Work is split by (key, day bucket): inside a bucket a running maximum
+    Work is split by (key, time bucket): inside a bucket a running maximum
     over events and readings in time order finds the latest reading of that
-    day; the latest reading of earlier days comes from a per-(key, day)
-    summary, a table of key-days rather than rows. A hot key is therefore
-    spread over its days. Returns the event columns plus a struct ``_best``.
+    bucket; the latest reading of earlier buckets comes from a per-(key,
+    bucket) summary, a table of key-buckets rather than rows. A hot key is
+    therefore spread over its buckets (five minutes by default). Returns the
+    event columns plus a struct ``_best``.
     """
     span = bucket_seconds * 1_000_000
     best = F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in payload])

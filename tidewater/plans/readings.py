@@ -77,10 +77,10 @@ def readings_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_stats(latest_readings(readings(spark, tables_dir)))
 
 
-def consecutive_times(df: DataFrame, keys: tuple[str, ...], ts: str, bucket_seconds: int = 86400) -> DataFrame:
+def consecutive_times(df: DataFrame, keys: tuple[str, ...], ts: str, bucket_seconds: int = 3600) -> DataFrame:
     """Pairs ``(keys, prev, cur)`` of consecutive distinct times per key, as microseconds.
 
-    Pairs inside a (key, day) bucket come from a window over that bucket;
+    Pairs inside a (key, hour) bucket come from a window over that bucket;
     pairs across buckets join the first time of a bucket to the last time of
     the key's previous non-empty bucket, from a per-bucket summary. A long
     or hot series is therefore spread over many tasks.

@@ -11,6 +11,8 @@ from tidewater.operators import alarms as ops
 from tidewater.plans.messages import (ALARM_TOPIC, messages, of_topic, parse_station_lines,
                                       station_events, unique_messages)
 from tidewater.plans.tables import table
+from tidewater.session import run_folder
+from tidewater.sinks.files import write_parquet
 
 RULE_TABLES = ("alarm_rules", "alarm_rule_relations", "alarm_rule_identifications", "alarm_rule_conditions")
 
@@ -53,16 +55,21 @@ def alarms_from_messages(msgs: DataFrame, rules: dict[str, DataFrame], run_id: s
 
 
 def station_alarm_engine(spark: SparkSession, tables_dir: str, run_id: str | None = None,
-                         alarm_sink=None, rules: dict[str, DataFrame] | None = None) -> DataFrame:
+                         alarm_sink=None, rules: dict[str, DataFrame] | None = None,
+                         out: str | None = None) -> DataFrame:
     """Match station alarm events against the active rules and raise one alarm per group.
 
     ``rules`` holds the four rule tables (for example read through
     :func:`tidewater.sources.jdbc.read_jdbc`); by default they are read
-    from ``tables_dir``. ``alarm_sink`` is called with the non-empty alarm
-    table (for example :func:`tidewater.sinks.jdbc.write_jdbc`).
+    from ``tables_dir``. Unparseable lines are written to
+    ``<out>/quarantine`` (a fresh run folder by default). ``alarm_sink`` is
+    called with the alarm table when it is not empty (for example
+    :func:`tidewater.sinks.jdbc.write_jdbc`).
     """
     run_id = run_id or uuid.uuid4().hex
-    alarms, _ = alarms_from_messages(messages(spark, tables_dir), rules or rule_tables(spark, tables_dir), run_id)
+    out = out or run_folder(spark, "station_alarm_engine")
+    alarms, rejects = alarms_from_messages(messages(spark, tables_dir), rules or rule_tables(spark, tables_dir), run_id)
+    write_parquet(rejects, f"{out}/quarantine")
     if alarm_sink is not None and not alarms.isEmpty():
         alarm_sink(alarms)
     return alarms
@@ -92,7 +99,7 @@ def logical_regions(nodes: DataFrame) -> DataFrame:
 
 def alarms_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raised alarms and occurrences per station region and alarm level."""
-    alarms = station_alarm_engine(spark, tables_dir, run_id="per-region")
+    alarms, _ = alarms_from_messages(messages(spark, tables_dir), rule_tables(spark, tables_dir), "per-region")
     per_bid = alarms.groupBy("bid", "alarm_level").agg(
         F.count(F.lit(1)).alias("alarms"), F.sum("occur_count").alias("occurrences"))
     regions = logical_regions(table(spark, tables_dir, "station_nodes"))
@@ -311,8 +318,9 @@ FROM ar LEFT JOIN m USING (alarm_rule_id) GROUP BY ar.alarm_rule_id, ar.alarm_ru
 
 ALARMS_PER_REGION_SQL = f"""
 WITH a AS ({ALARM_GROUPS_SQL}),
-n AS (SELECT sys_moid, arg_min(attr_region, node_id) AS region FROM station_nodes
-      WHERE list_contains(labels, 'BASE_STATION_LOGIC') GROUP BY sys_moid)
+n AS (SELECT sys_moid, attr_region AS region FROM (
+        SELECT *, row_number() OVER (PARTITION BY sys_moid ORDER BY node_id) AS rn FROM station_nodes
+        WHERE list_contains(labels, 'BASE_STATION_LOGIC')) WHERE rn = 1)
 SELECT n.region, a.alarm_level, count(*) AS alarms, CAST(sum(occur_count) AS BIGINT) AS occurrences
 FROM a LEFT JOIN n ON n.sys_moid = a.bid GROUP BY 1, 2
 """

@@ -32,8 +32,10 @@ def rejected_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas(spark, tables_dir).where(F.col("geometry").isNull()).select("id", "name", "region", "area")
 
 
-def areas_from_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per vertex of every valid area polygon."""
+def areas_from_geojson(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One row per vertex of every valid area polygon; invalid texts go to ``<out>/quarantine``."""
+    out = out or run_folder(spark, "areas_from_geojson")
+    write_parquet(rejected_areas(spark, tables_dir), f"{out}/quarantine")
     a = valid_areas(spark, tables_dir)
     return (a.select("id", F.col("geometry.kind").alias("kind"), F.posexplode("geometry.parts").alias("part", "_p"))
             .select("id", "kind", "part", F.posexplode("_p").alias("ring", "_r"))

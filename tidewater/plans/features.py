@@ -159,6 +159,8 @@ def features_to_geojson_export(spark: SparkSession, tables_dir: str, out: str |
     f = features(spark, tables_dir)
     lines = geojson_features(f.where(F.col("geometry").isNotNull()))
     write_text(lines, f"{out}/{run_id}", column="value")
+    # Rejected geometries (null, EMPTY or malformed WKT) are kept beside the run for counting.
+    write_parquet(f.where(F.col("geometry").isNull()).drop("geometry"), f"{out}/{run_id}_rejected")
     return lines
 
 

@@ -200,10 +200,11 @@ def catalog_table_insert(spark: SparkSession, tables_dir: str, table_name: str =
 
 
 LATEST_SQL = """
-SELECT moid, kpi, d, arg_max(reading_id, (loaded_at, reading_id)) AS reading_id,
-       arg_max(value, (loaded_at, reading_id)) AS value, arg_max(quality, (loaded_at, reading_id)) AS quality,
-       max(loaded_at) AS loaded_at, count(*) AS versions
-FROM site_readings GROUP BY moid, kpi, d
+SELECT moid, kpi, d, reading_id, value, quality, loaded_at, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY moid, kpi, d ORDER BY loaded_at DESC, reading_id DESC) AS rn,
+         count(DISTINCT reading_id) OVER (PARTITION BY moid, kpi, d) AS versions
+  FROM site_readings)
+WHERE rn = 1
 """
 
 HOURLY_STATS_SQL = f"""
@@ -225,8 +226,9 @@ RANK_HOT_SITES_SQL = f"""
 WITH l AS ({LATEST_SQL}),
 s AS (SELECT moid, avg(value) AS avg_temp, count(*) AS samples FROM l
       WHERE kpi = 'temp_c' AND value IS NOT NULL AND NOT isnan(value) GROUP BY moid),
-n AS (SELECT sys_moid, arg_min(attr_region, node_id) AS region FROM station_nodes
-      WHERE list_contains(labels, 'BASE_STATION_LOGIC') GROUP BY sys_moid),
+n AS (SELECT sys_moid, attr_region AS region FROM (
+        SELECT *, row_number() OVER (PARTITION BY sys_moid ORDER BY node_id) AS rn FROM station_nodes
+        WHERE list_contains(labels, 'BASE_STATION_LOGIC')) WHERE rn = 1),
 r AS (SELECT n.region, s.*, row_number() OVER (PARTITION BY n.region ORDER BY avg_temp DESC, moid) AS rank
       FROM s LEFT JOIN n ON n.sys_moid = s.moid)
 SELECT region, CAST(rank AS INTEGER) AS rank, moid, avg_temp, samples FROM r WHERE rank <= 5

@@ -78,10 +78,12 @@ def test_grid_join_equals_brute_force(spark, tables_dir):
                 for r in a if _brute_contains(r.geometry.parts, p.longitude, p.latitude)}
     got = {(r.node_id, r.area_id) for r in areas.points_within_areas_pairs(spark, tables_dir).collect()}
     assert got == expected and len(got) > 0
-    # A tiny cell forces large areas down the broadcast path; the answer must not change.
+    # A tiny cell lists large areas at coarser grid levels; the answer must not change.
     tiny = sp.points_in_polygons(logical_points(areas.nodes(spark, tables_dir)), areas.valid_areas(spark, tables_dir),
                                  "node_id", "id", x="longitude", y="latitude", cell=0.005)
     assert {(r.node_id, r.id) for r in tiny.collect()} == expected
+    plan = tiny._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_nearest_area_brute_force(spark, tables_dir):

@@ -4,8 +4,8 @@ Joins between points and polygon layers are grid equi-joins: every polygon
 is listed under the grid cells its bounding box covers, every point under
 the one cell it falls in, and the exact predicate runs only on pairs that
 share a cell. A point lies in exactly one cell, so no pair is produced
-twice. Polygons spanning too many cells take a broadcast path instead,
-behind a size check.
+twice. Polygons spanning too many cells are listed at a coarser grid
+level, so every join stays an equi-join.
 """
 
 from __future__ import annotations
@@ -45,13 +45,6 @@ def _cells(env: Column, cell: float, pad: float = 0.0) -> Column:
         F.sequence(y0, y1), lambda j: F.struct(i.alias("cx"), j.alias("cy")))))
 
 
-def _n_cells(env: Column, cell: float, pad: float = 0.0) -> Column:
-    c = F.lit(cell)
-    nx = F.floor((env["xmax"] + pad) / c) - F.floor((env["xmin"] - pad) / c) + 1
-    ny = F.floor((env["ymax"] + pad) / c) - F.floor((env["ymin"] - pad) / c) + 1
-    return nx * ny
-
-
 def points_in_polygons(points: DataFrame, polygons: DataFrame, point_id: str, shape_id: str,
                        x: str = "x", y: str = "y", geom: str = "geometry", cell: float | None = None,
                        keep_point: tuple[str, ...] = (), keep_shape: tuple[str, ...] = (),
@@ -61,25 +54,41 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, point_id: str, sh
     ``points`` has ``point_id, x, y``; ``polygons`` has ``shape_id`` and a
     polygon geometry. Points with a null coordinate and null geometries
     match nothing.
+
+    The grid has levels: level k has cells of side ``cell * 2**k``. Each
+    polygon is listed at the finest level where its bounding box covers at
+    most ``MAX_CELLS_PER_SHAPE`` cells, each point under its one cell at
+    every level in use, and the join is an equi-join on (level, cell), so a
+    pair is produced once and no nested loop is needed however large a
+    polygon is.
     """
     polys = polygons.where(F.col(geom).isNotNull()).select(
         F.col(shape_id).alias("_sid"), F.col(geom)["parts"].alias("_parts"), geo.envelope(geom).alias("_env"),
         *keep_shape)
     cell = cell or suggest_cell(polygons.where(F.col(geom).isNotNull()), geom)
-    polys = polys.withColumn("_n", _n_cells(F.col("_env"), cell))
-    small = polys.where(F.col("_n") <= MAX_CELLS_PER_SHAPE)
-    huge = polys.where(F.col("_n") > MAX_CELLS_PER_SHAPE)
+    side = F.greatest(F.col("_env.xmax") - F.col("_env.xmin"), F.col("_env.ymax") - F.col("_env.ymin"))
+    across = side / F.lit(cell) + 2
+    level = F.greatest(F.lit(0), F.ceil(F.log2(across / F.lit(math.sqrt(MAX_CELLS_PER_SHAPE))))).cast("int")
+    polys = polys.withColumn("_lv", level).withColumn("_cs", F.lit(cell) * F.pow(F.lit(2.0), F.col("_lv")))
+    levels = sorted(r["_lv"] for r in polys.select("_lv").distinct().collect()) or [0]
+    cells = polys.select("_sid", "_parts", "_env", *keep_shape, "_lv", F.inline(_cells_sized(F.col("_env"), F.col("_cs"))))
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(point_id).alias("_pid"), F.col(x).alias("_x"), F.col(y).alias("_y"), *keep_point)
-    pts_c = pts.withColumn("cx", F.floor(F.col("_x") / cell)).withColumn("cy", F.floor(F.col("_y") / cell))
-    cells = small.select("_sid", "_parts", "_env", *keep_shape, F.inline(_cells(F.col("_env"), cell)))
+    per_level = F.array(*[F.struct(F.lit(k).alias("_lv"), F.floor(F.col("_x") / F.lit(cell * 2.0 ** k)).alias("cx"),
+                                   F.floor(F.col("_y") / F.lit(cell * 2.0 ** k)).alias("cy")) for k in levels])
+    pts_c = pts.select("*", F.inline(per_level))
     test = F.expr(predicate("_parts", "_x", "_y"))
     in_box = ((F.col("_x") >= F.col("_env.xmin")) & (F.col("_x") <= F.col("_env.xmax"))
               & (F.col("_y") >= F.col("_env.ymin")) & (F.col("_y") <= F.col("_env.ymax")))
-    via_grid = pts_c.join(bounded_broadcast(cells, max_broadcast_rows), ["cx", "cy"]).where(in_box & test)
-    via_big = pts.join(bounded_broadcast(huge, max_broadcast_rows), in_box).where(test)
-    cols = [F.col("_pid").alias(point_id), F.col("_sid").alias(shape_id), *keep_point, *keep_shape]
-    return via_grid.select(*cols).unionByName(via_big.select(*cols))
+    joined = pts_c.join(bounded_broadcast(cells, max_broadcast_rows), ["_lv", "cx", "cy"]).where(in_box & test)
+    return joined.select(F.col("_pid").alias(point_id), F.col("_sid").alias(shape_id), *keep_point, *keep_shape)
+
+
+def _cells_sized(env: Column, size: Column) -> Column:
+    x0, x1 = F.floor(env["xmin"] / size), F.floor(env["xmax"] / size)
+    y0, y1 = F.floor(env["ymin"] / size), F.floor(env["ymax"] / size)
+    return F.flatten(F.transform(F.sequence(x0, x1), lambda i: F.transform(
+        F.sequence(y0, y1), lambda j: F.struct(i.alias("cx"), j.alias("cy")))))
 
 
 def nearest_shape(spark: SparkSession, points: DataFrame, shapes: DataFrame, point_id: str, shape_id: str,

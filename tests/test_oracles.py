@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, duck
-from tidewater.plans import alarms, flows, kpi, messages, readings, records, stations
+from tidewater.plans import alarms, areas, flows, kpi, messages, readings, records, stations
 
 CASES = [
     (flows.flow_rollup_batch, flows.FLOW_ROLLUP_SQL, None),
+    (messages.flow_json_parse, flows.FLOW_JSON_PARSE_SQL, None),
     (flows.flow_conversation_pairs, flows.FLOW_CONVERSATION_PAIRS_SQL, None),
     (flows.flow_protocol_cube, flows.FLOW_PROTOCOL_CUBE_SQL, None),
     (flows.flow_hourly_series, flows.FLOW_HOURLY_SERIES_SQL, None),
@@ -31,6 +32,7 @@ CASES = [
     (alarms.alarm_event_sessions, alarms.EVENT_SESSIONS_SQL, None),
     (alarms.alarm_temperature_asof, alarms.TEMPERATURE_ASOF_SQL, None),
     (stations.graph_station_fetch, stations.GRAPH_FETCH_SQL, None),
+    (areas.stations_in_ring, areas.STATIONS_IN_RING_SQL, None),
     (stations.stations_missing_coordinates, stations.MISSING_COORDINATES_SQL, None),
     (stations.station_moid_conflicts, stations.MOID_CONFLICTS_SQL, None),
     (stations.keyed_lines_join, stations.KEYED_LINES_JOIN_SQL, None),

@@ -369,3 +369,8 @@ c AS (
 )
 SELECT partition, msg_offset, bid, event_time, reading_id, d AS reading_time, value AS temp_c FROM c WHERE rn = 1
 """
+
+
+ALARM_RULE_MATCHES_SQL = f"""
+SELECT partition, msg_offset, alarm_rule_id, bid, reason, scene FROM ({RULE_MATCHES_SQL})
+"""

@@ -180,3 +180,17 @@ def security_areas_partitioned_copy(spark: SparkSession, tables_dir: str, source
     src = source if source is not None else table(spark, tables_dir, "security_areas")
     write_parquet(src, out, mode=mode, num_partitions=num_partitions, partition_by=("name",))
     return spark.read.parquet(out).select("id", "name", "region", "area")
+
+
+# For the default ring the half-open non-zero winding rule reduces to this box test.
+STATIONS_IN_RING_SQL = """
+WITH p AS (
+  SELECT node_id, sys_moid AS moid,
+    CASE WHEN regexp_full_match(trim(attr_longitude), '[-+]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][-+]?\\d+)?')
+         THEN CAST(trim(attr_longitude) AS DOUBLE) END AS longitude,
+    CASE WHEN regexp_full_match(trim(attr_latitude), '[-+]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][-+]?\\d+)?')
+         THEN CAST(trim(attr_latitude) AS DOUBLE) END AS latitude
+  FROM station_nodes WHERE list_contains(labels, 'BASE_STATION_LOGIC')
+)
+SELECT * FROM p WHERE longitude >= 110 AND longitude < 115 AND latitude >= 30 AND latitude < 34
+"""

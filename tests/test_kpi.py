@@ -42,3 +42,13 @@ def test_component_stats_population_spread(spark):
     from tidewater.operators.stats import component_stats
     got = {r.component: (r.n, r.mean, r.stddev) for r in component_stats(df).collect()}
     assert got == {0: (2, 2.0, 1.0), 1: (2, 5.0, 0.0)}
+
+
+def test_correlation_with_uneven_vectors(spark):
+    # made-up vectors; the third one is short, so pairs use the vectors holding both components
+    df = spark.createDataFrame([([1.0, 2.0, 5.0],), ([2.0, 4.0, 1.0],), ([3.0, 7.0],), ([4.0, 8.0, 3.0],)], "vec array<double>")
+    got = {(r.i, r.j): r.corr for r in correlation_matrix(spark, df, 3).collect()}
+    a, b = np.array([1.0, 2, 3, 4]), np.array([2.0, 4, 7, 8])
+    assert abs(got[(0, 1)] - np.corrcoef(a, b)[0, 1]) < 1e-12
+    c0, c2 = np.array([1.0, 2, 4]), np.array([5.0, 1, 3])
+    assert abs(got[(2, 0)] - np.corrcoef(c0, c2)[0, 1]) < 1e-12

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,14 +47,39 @@ def component_stats(vectors: DataFrame, vec: str = "vec") -> DataFrame:
 def correlation_matrix(spark: SparkSession, vectors: DataFrame, width: int, vec: str = "vec") -> DataFrame:
     """Pearson correlation of every ordered component pair, as rows ``(i, j, corr)``.
 
-    One aggregation pass computes the population variances and covariances
-    with Spark's numerically stable moment aggregates (combined map-side);
-    only the ``width x width`` moments reach the driver. The diagonal is
-    1.0; a pair involving a constant component is NaN.
+    MLlib's ``Correlation`` builds the Gramian with a tree aggregation over
+    the partitions, so only the ``width x width`` matrix reaches the
+    driver. The diagonal is 1.0; a pair involving a constant component is
+    NaN. When some vectors have another length, the matrix is built from
+    pairwise moments instead (each pair over the vectors holding both
+    components), with Spark's numerically stable covariance aggregates.
     """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Correlation
+
+    check = vectors.agg(F.count(F.lit(1)).alias("n"),
+                        F.count(F.when(F.size(vec) != width, 1)).alias("bad")).first()
+    if check["bad"]:
+        return _pairwise_correlation(spark, vectors, width, vec)
+    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
+                           T.StructField("corr", T.DoubleType())])
+    if check["n"] < 2:
+        m = [[1.0 if i == j else float("nan") for j in range(width)] for i in range(width)]
+    else:
+        dense = vectors.select(array_to_vector(vec).alias("_v"))
+        m = Correlation.corr(dense, "_v", "pearson").first()[0].toArray().tolist()
+    rows = [(i, j, 1.0 if i == j else float(m[i][j])) for i in range(width) for j in range(width)]
+    return spark.createDataFrame(rows, schema)
+
+
+def _pairwise_correlation(spark: SparkSession, vectors: DataFrame, width: int, vec: str) -> DataFrame:
     x = [F.get(F.col(vec), i) for i in range(width)]
-    aggs = [F.var_pop(x[i]).alias(f"v{i}") for i in range(width)]
-    aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(width) for j in range(i + 1, width)]
+    aggs = []
+    for i in range(width):
+        for j in range(i + 1, width):
+            both = x[i].isNotNull() & x[j].isNotNull()
+            aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}"),
+                     F.var_pop(F.when(both, x[i])).alias(f"a{i}_{j}"), F.var_pop(F.when(both, x[j])).alias(f"b{i}_{j}")]
     m = vectors.agg(*aggs).first()
     rows = []
     for i in range(width):
@@ -65,11 +88,9 @@ def correlation_matrix(spark: SparkSession, vectors: DataFrame, width: int, vec:
                 rows.append((i, j, 1.0))
                 continue
             a, b = min(i, j), max(i, j)
-            vi, vj, c = m[f"v{a}"], m[f"v{b}"], m[f"c{a}_{b}"]
-            if vi is None or vj is None or c is None or vi <= 0.0 or vj <= 0.0:
-                rows.append((i, j, float("nan")))
-            else:
-                rows.append((i, j, max(-1.0, min(1.0, c / math.sqrt(vi * vj)))))
+            c, vi, vj = m[f"c{a}_{b}"], m[f"a{a}_{b}"], m[f"b{a}_{b}"]
+            ok = c is not None and vi is not None and vj is not None and vi > 0 and vj > 0
+            rows.append((i, j, max(-1.0, min(1.0, c / (vi * vj) ** 0.5)) if ok else float("nan")))
     schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
                            T.StructField("corr", T.DoubleType())])
     return spark.createDataFrame(rows, schema)

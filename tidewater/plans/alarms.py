@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import alarms as ops
-from tidewater.plans.messages import (ALARM_TOPIC, messages, of_topic, parse_station_lines,
-                                      station_events, unique_messages)
+from tidewater.plans.messages import ALARM_TOPIC, messages, of_topic, parse_station_lines, station_events
 from tidewater.plans.tables import table
 from tidewater.session import run_folder
 from tidewater.sinks.files import write_parquet
@@ -47,11 +46,12 @@ def alarm_rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alarms_from_messages(msgs: DataFrame, rules: dict[str, DataFrame], run_id: str,
                          run_time=None) -> tuple[DataFrame, DataFrame]:
     """(alarms, quarantined lines) for station.alarm messages and the rule tables."""
-    parsed = parse_station_lines(unique_messages(of_topic(msgs, ALARM_TOPIC)),
-                                 keep=("topic", "partition", "msg_offset"))
+    parsed = parse_station_lines(of_topic(msgs, ALARM_TOPIC), keep=("topic", "partition", "msg_offset"))
+    events = parsed.rows.dropDuplicates(["topic", "partition", "msg_offset"])
     active, programs = programs_of(rules)
-    matches = ops.match_rules(parsed.rows, programs, keep=("partition", "msg_offset"))
-    return ops.raise_alarms(matches, active, run_id, run_time), parsed.rejects
+    matches = ops.match_rules(events, programs, keep=("partition", "msg_offset"))
+    rejects = parsed.rejects.dropDuplicates(["topic", "partition", "msg_offset"])
+    return ops.raise_alarms(matches, active, run_id, run_time), rejects
 
 
 def station_alarm_engine(spark: SparkSession, tables_dir: str, run_id: str | None = None,

@@ -69,16 +69,29 @@ def parse_flows(df: DataFrame, keep=("partition", "msg_offset")) -> DataFrame:
     return parse_json_lines(df, FLOW_FIELDS, value="value", keep=keep, corrupt="corrupt")
 
 
+def once_parsed(rows: DataFrame) -> DataFrame:
+    """Parsed rows of one topic, each message once.
+
+    Redelivered copies are identical, so they parse to identical rows; the
+    de-duplication therefore runs after parsing and shuffles the narrow
+    typed record instead of the raw payload text.
+    """
+    return rows.dropDuplicates(["partition", "msg_offset"])
+
+
 def station_events(spark: SparkSession, tables_dir: str, keep=("partition", "msg_offset")) -> DataFrame:
     """Alarm events, each message once, bad lines left out."""
-    msgs = unique_messages(of_topic(messages(spark, tables_dir), ALARM_TOPIC))
-    return parse_station_lines(msgs, keep=keep).rows
+    keep = tuple(dict.fromkeys(("partition", "msg_offset", *keep)))
+    msgs = of_topic(messages(spark, tables_dir), ALARM_TOPIC)
+    return once_parsed(parse_station_lines(msgs, keep=keep).rows)
 
 
 def flows(spark: SparkSession, tables_dir: str, keep=("partition", "msg_offset")) -> DataFrame:
     """Well-formed flow records, each message once."""
-    msgs = unique_messages(of_topic(messages(spark, tables_dir), FLOW_TOPIC))
-    return parse_flows(msgs, keep=keep).where(F.col("corrupt").isNull()).drop("corrupt")
+    keep = tuple(dict.fromkeys(("partition", "msg_offset", *keep)))
+    msgs = of_topic(messages(spark, tables_dir), FLOW_TOPIC)
+    good = parse_flows(msgs, keep=(*keep, "value")).where(F.col("corrupt").isNull() & F.col("value").isNotNull())
+    return once_parsed(good.drop("corrupt", "value"))
 
 
 def station_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

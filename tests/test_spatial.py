@@ -1,4 +1,4 @@
-"""Spatial operators against hand-computed cases and a brute-force reference."""
+"""Spatial operators against hand-computed cases and brute-force checks."""
 
 from __future__ import annotations
 

@@ -104,6 +104,8 @@ def nearest_shape(spark: SparkSession, points: DataFrame, shapes: DataFrame, poi
     work per point stays near its true neighbourhood. Ties go to the
     smallest polygon id.
     """
+    from tidewater.session import checkpoint_root
+    checkpoint_root(spark)
     polys = shapes.where(F.col(geom).isNotNull()).select(
         F.col(shape_id).alias("_sid"), F.col(geom)["parts"].alias("_parts"), geo.envelope(geom).alias("_env")).cache()
     ext = polys.agg(F.min("_env.xmin"), F.min("_env.ymin"), F.max("_env.xmax"), F.max("_env.ymax"),

@@ -161,3 +161,11 @@ def test_hazard_buffers_pair_with_themselves(spark, tables_dir):
     pairs = features.hazard_buffer_within(spark, tables_dir)
     own = pairs.where("point_id = buffer_id").count()
     assert own == features.hazard_buffers(spark, tables_dir).count()
+
+
+def test_geofence_tags_written_by_region(spark, tables_dir, scratch):
+    tags = areas.station_geofence_tagging(spark, tables_dir, out=f"{scratch}/tags", by_region=True)
+    plain = areas.station_geofence_tagging(spark, tables_dir)
+    assert sorted(map(tuple, tags.collect())) == sorted(map(tuple, plain.collect()))
+    import os
+    assert any(d.startswith("region=") for d in os.listdir(f"{scratch}/tags"))

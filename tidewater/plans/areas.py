@@ -63,8 +63,9 @@ def station_geofence_tagging(spark: SparkSession, tables_dir: str, out: str | No
                              by_region: bool = False) -> DataFrame:
     """Every logical station tagged with the sorted, comma-joined ids of the areas containing it.
 
-    With ``out`` the tags are also written as Parquet, partitioned by the
-    station's region when ``by_region`` is set.
+    The tags are written as Parquet under ``out`` (a fresh run folder by
+    default), partitioned by the station's region when ``by_region`` is
+    set, and returned as read back.
     """
     pts = station_points(spark, tables_dir)
     pairs = points_within_areas_pairs(spark, tables_dir)
@@ -73,13 +74,15 @@ def station_geofence_tagging(spark: SparkSession, tables_dir: str, out: str | No
               .select("node_id", "moid", "longitude", "latitude",
                       F.when(F.col("longitude").isNull() | F.col("latitude").isNull(), F.lit(None).cast("string"))
                       .otherwise(F.coalesce("_ids", F.lit(""))).alias("area_ids")))
-    if out:
-        if by_region:
-            region = nodes(spark, tables_dir).select("node_id", F.col("attr_region").alias("region"))
-            write_parquet(tagged.join(region, "node_id", "left"), out, partition_by=("region",))
-        else:
-            write_parquet(tagged, out)
-    return tagged
+    out = out or run_folder(spark, "station_geofence_tagging")
+    if by_region:
+        region = nodes(spark, tables_dir).select("node_id", F.col("attr_region").alias("region"))
+        written = write_parquet(tagged.join(region, "node_id", "left"), out, partition_by=("region",))
+    else:
+        written = write_parquet(tagged, out)
+    if not written:
+        return tagged
+    return spark.read.parquet(out).select("node_id", "moid", "longitude", "latitude", "area_ids")
 
 
 def area_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

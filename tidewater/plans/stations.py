@@ -126,11 +126,20 @@ def keyed_maps_merge_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_maps(left, right)
 
 
-def station_nodes_to_topic(spark: SparkSession, tables_dir: str, topic: str = "station.snapshot") -> DataFrame:
-    """Logical stations as keyless JSON messages for an outgoing topic."""
+def station_nodes_to_topic(spark: SparkSession, tables_dir: str, topic: str = "station.snapshot",
+                           bootstrap_servers: str | None = None) -> DataFrame:
+    """Logical stations as keyless JSON messages for an outgoing topic.
+
+    With ``bootstrap_servers`` the messages are also sent; the producer
+    batches them and does not wait on each one.
+    """
     rows = station_rows(with_label(nodes(spark, tables_dir)))
     msg = rows_to_json(rows, list(STATION_PROPERTIES), keep=("node_id",))
-    return msg.select("node_id", F.lit(topic).alias("topic"), "value")
+    msg = msg.select("node_id", F.lit(topic).alias("topic"), "value")
+    if bootstrap_servers:
+        from tidewater.sinks.topics import send
+        send(msg, bootstrap_servers)
+    return msg
 
 
 def station_nodes_index_export(spark: SparkSession, tables_dir: str, out: str | None = None,

@@ -22,3 +22,13 @@ def send(messages: DataFrame, bootstrap_servers: str, **options: str) -> None:
     """
     (messages.select("topic", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers).options(**options).save())
+
+
+def write_outbox(messages: DataFrame, path: str) -> bool:
+    """File form of a topic send: ``(topic, value)`` rows appended as Parquet under ``topic=<name>``.
+
+    A relay (or a stream reading the folder) forwards them to the broker;
+    empty input writes nothing.
+    """
+    from tidewater.sinks.files import write_parquet
+    return write_parquet(messages.select("topic", "value"), path, partition_by=("topic",))

@@ -62,17 +62,22 @@ def station_alarm_engine(spark: SparkSession, tables_dir: str, run_id: str | Non
     ``rules`` holds the four rule tables (for example read through
     :func:`tidewater.sources.jdbc.read_jdbc`); by default they are read
     from ``tables_dir``. Unparseable lines are written to
-    ``<out>/quarantine`` (a fresh run folder by default). ``alarm_sink`` is
-    called with the alarm table when it is not empty (for example
+    ``<out>/quarantine`` and alarms appended to ``<out>/alarms`` (a fresh
+    run folder by default); ``alarm_sink`` is then called with the alarm
+    table when it is not empty (for example
     :func:`tidewater.sinks.jdbc.write_jdbc`).
     """
     run_id = run_id or uuid.uuid4().hex
     out = out or run_folder(spark, "station_alarm_engine")
     alarms, rejects = alarms_from_messages(messages(spark, tables_dir), rules or rule_tables(spark, tables_dir), run_id)
     write_parquet(rejects, f"{out}/quarantine")
-    if alarm_sink is not None and not alarms.isEmpty():
-        alarm_sink(alarms)
-    return alarms
+    # The alarm table is appended once (nothing when no rule matched), then handed to the sink.
+    if not write_parquet(alarms, f"{out}/alarms", materialize=True):
+        return alarms
+    written = spark.read.parquet(f"{out}/alarms")
+    if alarm_sink is not None:
+        alarm_sink(written)
+    return written
 
 
 def alarm_rule_hit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,3 +90,21 @@ def test_alarm_ids_are_stable_per_batch(spark):
     b = ops.raise_alarms(m, active, "7").collect()
     assert len(a) == 1 and a[0].occur_count == 2 and a[0].alarm_level == "3" and a[0].id == b[0].id
     assert ops.raise_alarms(m, active, "8").first().id != a[0].id
+
+
+def test_engine_quarantines_and_writes_nothing_without_matches(spark, tables_dir, scratch):
+    import os
+
+    from tidewater.plans.alarms import station_alarm_engine
+    # made-up rule that no stored event can satisfy
+    rules, rel, ids, conds = _tables(
+        spark, [("r", 1, "c", 1, "n", 1, 1)], [("r", "a")], [("i", "r", "reason", "no such reason")],
+        [("c", "r", "metric", "0", ">", None)])
+    tables = {"alarm_rules": rules, "alarm_rule_relations": rel,
+              "alarm_rule_identifications": ids, "alarm_rule_conditions": conds}
+    out = f"{scratch}/engine"
+    sunk = []
+    alarms = station_alarm_engine(spark, tables_dir, run_id="t", rules=tables, out=out, alarm_sink=sunk.append)
+    assert alarms.count() == 0 and not sunk
+    assert not os.path.exists(f"{out}/alarms")
+    assert spark.read.parquet(f"{out}/quarantine").count() > 0

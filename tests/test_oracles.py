@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, duck
-from tidewater.plans import alarms, areas, flows, kpi, messages, readings, records, stations
+from tidewater.plans import alarms, areas, features, flows, kpi, messages, readings, records, stations
 
 CASES = [
     (flows.flow_rollup_batch, flows.FLOW_ROLLUP_SQL, None),
@@ -33,6 +33,8 @@ CASES = [
     (alarms.alarm_temperature_asof, alarms.TEMPERATURE_ASOF_SQL, None),
     (stations.graph_station_fetch, stations.GRAPH_FETCH_SQL, None),
     (areas.stations_in_ring, areas.STATIONS_IN_RING_SQL, None),
+    (features.feature_points_split, features.POINTS_SPLIT_SQL, None),
+    (features.feature_envelopes, features.ENVELOPES_SQL, None),
     (stations.stations_missing_coordinates, stations.MISSING_COORDINATES_SQL, None),
     (stations.station_moid_conflicts, stations.MOID_CONFLICTS_SQL, None),
     (stations.keyed_lines_join, stations.KEYED_LINES_JOIN_SQL, None),

@@ -174,3 +174,28 @@ def spatial_sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
                max(st_xmax(geometry)) AS xmax, max(st_ymax(geometry)) AS ymax,
                sum(st_npoints(geometry)) AS vertices
         FROM features GROUP BY layer, st_kind(geometry)""", view="feature_summary")
+
+
+_WKT_NUMBERS = """
+SELECT feature_id, wkt, layer,
+       list_transform(regexp_extract_all(wkt, '[-+]?(?:\\d+\\.?\\d*|\\.\\d+)(?:[eE][-+]?\\d+)?'),
+                      lambda t: CAST(t AS DOUBLE)) AS nums
+FROM geo_features WHERE wkt IS NOT NULL AND wkt NOT LIKE '%EMPTY%'
+"""
+
+POINTS_SPLIT_SQL = f"""
+WITH n AS ({_WKT_NUMBERS})
+SELECT feature_id, CAST(i AS INTEGER) AS part, nums[2 * i + 1] AS x, nums[2 * i + 2] AS y
+FROM n, range(len(nums) // 2) t(i)
+WHERE wkt LIKE 'POINT (%' OR wkt LIKE 'MULTIPOINT (%'
+"""
+
+ENVELOPES_SQL = f"""
+WITH n AS ({_WKT_NUMBERS})
+SELECT feature_id,
+       list_min(list_transform(range(len(nums) // 2), lambda i: nums[2 * i + 1])) AS xmin,
+       list_min(list_transform(range(len(nums) // 2), lambda i: nums[2 * i + 2])) AS ymin,
+       list_max(list_transform(range(len(nums) // 2), lambda i: nums[2 * i + 1])) AS xmax,
+       list_max(list_transform(range(len(nums) // 2), lambda i: nums[2 * i + 2])) AS ymax
+FROM n
+"""

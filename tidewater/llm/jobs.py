@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidewater.llm.repeated_strings import remove_repeated_strings
 from tidewater.llm.repeated_windows import remove_repeated_windows
 
 
@@ -15,3 +16,10 @@ def repeated_windows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut every word that an earlier window of 20 equal words covers; report what is left of each document."""
     cut = remove_repeated_windows(table(spark, tables_dir, "documents"), size=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut every byte that lies in a 50-byte string of an earlier document; report what is left of each document."""
+    cut = remove_repeated_strings(table(spark, tables_dir, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("content", 256).alias("kept_sha256"))

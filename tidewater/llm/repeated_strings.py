@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,9 @@ from tidewater.llm.parcels import (
 from tidewater.llm.texts import NULL_ID, Chunk, byte_symbols, chunks, mixed, ranges, spans_hashed
 
 GRAM = 8
-#: Grams that the sample of splitters looks at, for each bucket.
+#: Buckets for each partition, compared one after the other.
+BUCKETS = 8
+#: Grams that the sample of splitters looks at, for each partition.
 SAMPLE = 200
 _FLUSH = 8 << 20
 _RUN = (np.dtype(np.int64), np.dtype(np.int32), np.dtype(np.uint8), np.dtype(np.uint8))
@@ -57,7 +61,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, id_column: str =
 def _splitters(texts: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """Bounds of the buckets, and the grams so frequent that one would fill a good part of a bucket.
 
-    Both come from at most ``SAMPLE`` grams for each bucket. They only balance the work; any
+    Both come from at most ``SAMPLE`` grams for each partition. They only balance the work; any
     choice gives the same result.
     """
     wanted = SAMPLE * parts
@@ -65,9 +69,9 @@ def _splitters(texts: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
     grams = texts.where(F.length("text") > GRAM).select(F.xxhash64("id").alias("at"), F.substring("text", place + 1, GRAM).alias("gram"))
     sample = [r.gram.encode()[:GRAM] for r in grams.orderBy("at").limit(wanted).select("gram").collect()]
     values = np.sort(np.array([int.from_bytes(g.ljust(GRAM, b"\0"), "big") for g in sample], np.uint64))
-    splitters = np.unique(values[np.linspace(0, len(values) - 1, parts + 1).astype(int)[1:-1]]) if len(values) else values
+    splitters = np.unique(values[np.linspace(0, len(values) - 1, parts * BUCKETS + 1).astype(int)[1:-1]]) if len(values) else values
     seen, count = np.unique(values, return_counts=True)
-    return splitters, seen[count > SAMPLE // 8]
+    return splitters, seen[count > SAMPLE // BUCKETS]
 
 
 def _words_at(data: np.ndarray) -> np.ndarray:
@@ -119,12 +123,12 @@ def _runs(batches: Iterable[pa.RecordBatch], length: int, parts: int, splitters:
         rest = np.flatnonzero(~later)
         rest = rest[np.argsort(gram[rest], kind="stable")]
         to = np.searchsorted(splitters, gram[rest], "right")
-        ends = np.searchsorted(to, np.arange(parts + 1))
-        for p, (a, b) in enumerate(zip(ends, ends[1:])):
+        ends = np.searchsorted(to, np.arange(parts * BUCKETS + 1))
+        for bucket, (a, b) in enumerate(zip(ends, ends[1:])):
             if b > a:
                 own = rest[a:b]
                 head = pack(ids[own], place[own], before[own], more[own])
-                yield p, ITEMS, int(b - a), len(head).to_bytes(8, "little") + head + pack(text[ranges(starts[own], size[own])])
+                yield bucket // BUCKETS, ITEMS + bucket % BUCKETS, int(b - a), len(head).to_bytes(8, "little") + head + pack(text[ranges(starts[own], size[own])])
 
     def found():
         held, weight = [], 0
@@ -179,17 +183,16 @@ def _later(ids: np.ndarray, row: np.ndarray, group: np.ndarray) -> np.ndarray:
 
 def _compared(batches: Iterable[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     def found():
+        for kind, parcels in groupby(parcels_of(batches), itemgetter(1)):
+            yield from parcels if kind == MARKS else compared(parcels)
+
+    def compared(parcels):
         heads, bodies = [], []
-        for parcel in parcels_of(batches):
-            if parcel[1] == MARKS:
-                yield parcel
-            else:
-                cut = 8 + int.from_bytes(parcel[3][:8], "little")
-                heads.append(unpack(parcel[3][8:cut], parcel[2], _RUN))
-                letters = int(heads[-1][3].sum(dtype=np.int64)) + length * parcel[2]
-                bodies.append(unpack(parcel[3][cut:], letters, [np.dtype(np.uint8)])[0])
-        if not heads:
-            return
+        for _, _, size, body in parcels:
+            cut = 8 + int.from_bytes(body[:8], "little")
+            heads.append(unpack(body[8:cut], size, _RUN))
+            letters = int(heads[-1][3].sum(dtype=np.int64)) + length * size
+            bodies.append(unpack(body[cut:], letters, [np.dtype(np.uint8)])[0])
         ids, place, before, more = (np.concatenate(c) for c in zip(*heads))
         data = np.concatenate([*bodies, np.zeros(length + 8, np.uint8)])
         bodies.clear()

@@ -27,8 +27,8 @@ from tidewater.llm.texts import NULL_ID, Chunk, byte_symbols, chunks, mixed, ran
 GRAM = 8
 #: Buckets for each partition, compared one after the other.
 BUCKETS = 8
-#: Grams that the sample of splitters looks at, for each partition.
-SAMPLE = 200
+#: Extracts of texts, for each partition, from which the splitters come.
+EXTRACTS = 60
 _FLUSH = 8 << 20
 _RUN = (np.dtype(np.int64), np.dtype(np.int32), np.dtype(np.uint8), np.dtype(np.uint8))
 _RESULT = pa.schema([
@@ -51,27 +51,32 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, id_column: str =
     if not 16 <= length <= 200:
         raise ValueError("length must lie between 16 and 200")
     texts, parts = source(docs, id_column, text_column), partitions(docs)
-    splitters, frequent = _splitters(texts, parts)
+    splitters, frequent = _splitters(texts, length, parts)
     cut = texts.mapInArrow(partial(_runs, length=length, parts=parts, splitters=splitters, frequent=frequent), PARCEL)
     found = dealt(cut, parts).mapInArrow(partial(_compared, length=length, parts=parts), PARCEL)
     return cut_documents(texts, found, parts, _cut,
                          "doc_id long, content binary, n_bytes long, n_removed long, removed array<struct<first_byte:int,end_byte:int>>")
 
 
-def _splitters(texts: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds of the buckets, and the grams so frequent that one would fill a good part of a bucket.
+def _splitters(texts: DataFrame, length: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the buckets, and the grams so frequent that one would fill a bucket.
 
-    Both come from at most ``SAMPLE`` grams for each partition. They only balance the work; any
-    choice gives the same result.
+    Both come from the anchors in ``EXTRACTS`` short extracts for each partition. They only balance
+    the work; any choice gives the same result.
     """
-    wanted = SAMPLE * parts
-    place = F.pmod(F.xxhash64("id", F.length("text")), F.greatest(F.length("text") - GRAM, F.lit(1))).cast("int")
-    grams = texts.where(F.length("text") > GRAM).select(F.xxhash64("id").alias("at"), F.substring("text", place + 1, GRAM).alias("gram"))
-    sample = [r.gram.encode()[:GRAM] for r in grams.orderBy("at").limit(wanted).select("gram").collect()]
-    values = np.sort(np.array([int.from_bytes(g.ljust(GRAM, b"\0"), "big") for g in sample], np.uint64))
-    splitters = np.unique(values[np.linspace(0, len(values) - 1, parts * BUCKETS + 1).astype(int)[1:-1]]) if len(values) else values
-    seen, count = np.unique(values, return_counts=True)
-    return splitters, seen[count > SAMPLE // BUCKETS]
+    size = 4 * length
+    place = F.pmod(F.xxhash64("id", F.length("text")), F.greatest(F.length("text") - size, F.lit(1))).cast("int")
+    extracts = texts.where(F.length("text") >= length).select(F.xxhash64("id").alias("at"), F.substring("text", place + 1, size).alias("text"))
+    batch = pa.RecordBatch.from_pylist([r.asDict() for r in extracts.orderBy("at").limit(EXTRACTS * parts).collect()],
+                                       pa.schema([("at", pa.int64()), ("text", pa.string())]))
+    frequent = np.zeros(0, np.uint64)
+    for _ in range(2):
+        anchors = np.sort(np.concatenate([np.zeros(0, np.uint64), *(_runs_of(c, length, frequent)[4] for c in chunks([batch]))]))
+        if not len(frequent):
+            seen, count = np.unique(anchors, return_counts=True)
+            frequent = seen[count * parts * BUCKETS > len(anchors)] if len(anchors) > 8 * parts * BUCKETS else frequent
+    cuts = np.linspace(0, len(anchors) - 1, parts * BUCKETS + 1).astype(int)[1:-1]
+    return np.unique(anchors[cuts]) if len(anchors) else anchors, frequent
 
 
 def _words_at(data: np.ndarray) -> np.ndarray:

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.repeated_strings import remove_repeated_strings
 from tidewater.llm.repeated_windows import remove_repeated_windows
+from tidewater.llm.sharding import shard_documents
+from tidewater.llm.token_files import read_token_files, write_token_files
+from tidewater.llm.tokens import tokenizer_text
+from tidewater.session import run_folder
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,3 +27,17 @@ def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = remove_repeated_strings(table(spark, tables_dir, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("content", 256).alias("kept_sha256"))
+
+
+def documents_sharded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place all documents in 8 equal shards by their id, and again with a ninth shard added."""
+    placed = shard_documents(table(spark, tables_dir, "documents"), weights=(1.0,) * 8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def documents_as_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as token files and report each document as read back from them."""
+    path = run_folder(spark, "token_files")
+    write_token_files(table(spark, tables_dir, "documents"), path, tokenizer_text("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

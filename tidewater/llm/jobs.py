@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidewater.llm.decontamination import find_benchmark
+from tidewater.llm.near_vectors import near_vectors
 from tidewater.llm.repeated_strings import remove_repeated_strings
 from tidewater.llm.repeated_windows import remove_repeated_windows
 from tidewater.llm.sharding import shard_documents
@@ -41,3 +43,16 @@ def documents_as_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_token_files(table(spark, tables_dir, "documents"), path, tokenizer_text("byte_bpe_50k.json"), end_id=2)
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_passages_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report the words of each document that lie in a 10-word window of a benchmark item, and the items found."""
+    found = find_benchmark(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), size=10)
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def near_vectors_linked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link all embeddings of one label whose cosine is 0.93 or more, and keep the first of each component."""
+    return near_vectors(table(spark, tables_dir, "embeddings"), threshold=0.93)

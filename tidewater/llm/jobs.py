@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidewater.llm import quality
 from tidewater.llm.decontamination import find_benchmark
 from tidewater.llm.near_vectors import near_vectors
+from tidewater.llm.packing import pack_documents
 from tidewater.llm.repeated_strings import remove_repeated_strings
 from tidewater.llm.repeated_windows import remove_repeated_windows
 from tidewater.llm.sharding import shard_documents
@@ -56,3 +58,17 @@ def benchmark_passages_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors_linked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link all embeddings of one label whose cosine is 0.93 or more, and keep the first of each component."""
     return near_vectors(table(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def quality_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn text quality from four fifths of the labels and score every document."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    scored = quality.score(docs, quality.fit(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 4096 tokens."""
+    pieces = pack_documents(table(spark, tables_dir, "documents"), tokenizer_text("word_bpe_49k.json"), end_id=1, size=4096, spaces="dropped")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.llm.parcels import partitions, source
 from tidewater.llm.texts import NULL_ID, chunks
-from tidewater.llm.tokens import Spaces, encoder
+from tidewater.llm.tokens import ENCODED_BYTES, Spaces, encoder
 
 #: Ones of the upper bits between two remembered places.
 STRIDE = 256
@@ -109,7 +109,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], tokenizer, end_id: int, spaces: S
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(body.values(), _BLOCK)], schema=_BLOCK)
 
     held, size = [], 0
-    for c in chunks(batches):
+    for c in chunks(batches, ENCODED_BYTES):
         ids, counts = own.encode(c)
         held.append((c.ids, np.insert(ids, np.cumsum(counts), end_id), counts + 1))
         size += len(held[-1][1])

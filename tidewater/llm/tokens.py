@@ -13,8 +13,12 @@ from tidewater.llm.texts import NOT_SPACE, Chunk, byte_symbols, byte_table, rang
 #: How a tokenizer treats white space: ``kept`` joins a space to the word behind it, ``dropped`` ignores it.
 Spaces = Literal["kept", "dropped"]
 #: Words remembered by a worker; beyond that it starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 3 << 20
+#: Text that is encoded at a time.
+ENCODED_BYTES = 4 << 20
 _GRAPH = byte_table(range(0x21, 0x7F))
+_LETTER = byte_table(range(0x41, 0x5B), range(0x61, 0x7B))
+_SIGN = _GRAPH & ~_LETTER & ~byte_table(range(0x30, 0x3A))
 _encoders: dict[tuple[int, str], Encoder] = {}
 
 
@@ -36,8 +40,8 @@ class Encoder:
     """Encodes chunks of documents.
 
     Texts are cut only where the tokenizer's own split always cuts, so the ids equal those of the
-    whole text: at ASCII white space if it drops spaces, else before a space next to an ASCII
-    letter, digit or sign. Special tokens written in a text count as plain text.
+    whole text: between an ASCII letter and an ASCII sign, and at ASCII white space if it drops
+    spaces, else before a space next to an ASCII letter, digit or sign. Special tokens written in a text count as plain text.
     """
 
     def __init__(self, text: str, spaces: Spaces):
@@ -54,14 +58,19 @@ class Encoder:
 
     def pieces(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Byte spans of the pieces, and each document's first piece."""
-        if self.spaces == "dropped":
-            return words(chunk, NOT_SPACE)
-        graph = np.zeros(len(chunk.data) + 2, bool)
-        graph[1:-1] = _GRAPH[chunk.data]
-        inner = np.flatnonzero((chunk.data == 0x20) & (graph[:-2] | graph[2:]))
         filled = chunk.bounds[:-1][np.diff(chunk.bounds) > 0]
-        starts = np.union1d(inner, filled).astype(np.int64)
-        return starts, np.append(starts[1:], len(chunk.data))[:len(starts)], np.searchsorted(starts, chunk.bounds)
+        signs = np.flatnonzero(_LETTER[chunk.data[:-1]] & _SIGN[chunk.data[1:]]) + 1
+        if self.spaces == "dropped":
+            found = words(chunk, NOT_SPACE)
+            signs = np.setdiff1d(signs, filled)
+            starts, ends = np.sort(np.append(found.starts, signs)), np.sort(np.append(found.ends, signs))
+        else:
+            graph = np.zeros(len(chunk.data) + 2, bool)
+            graph[1:-1] = _GRAPH[chunk.data]
+            spaces = np.flatnonzero((chunk.data == 0x20) & (graph[:-2] | graph[2:]))
+            starts = np.unique(np.concatenate([spaces, signs, filled]))
+            ends = np.append(starts[1:], len(chunk.data))[:len(starts)]
+        return starts, ends, np.searchsorted(starts, chunk.bounds)
 
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one document after the other, and each document's number of ids."""
@@ -91,7 +100,7 @@ class Encoder:
             counts += map(len, lists)
             found.append(np.fromiter((x for ids in lists for x in ids), np.uint32))
         counts = np.array(counts, np.int64)
-        order = np.argsort(all_keys := np.append(self.keys, keys))
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)[order]
-        self.counts = np.append(self.counts, counts)[order]
-        self.keys, self.ids = all_keys[order], np.concatenate(found)
+        at = np.searchsorted(self.keys, keys)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, at, counts)
+        self.keys, self.ids = np.insert(self.keys, at, keys), np.concatenate(found)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm import quality
 from tidewater.llm.decontamination import find_benchmark
+from tidewater.llm.jaccard_join import jaccard_components
 from tidewater.llm.near_vectors import near_vectors
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.repeated_strings import remove_repeated_strings
@@ -72,3 +73,8 @@ def documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 4096 tokens."""
     pieces = pack_documents(table(spark, tables_dir, "documents"), tokenizer_text("word_bpe_49k.json"), end_id=1, size=4096, spaces="dropped")
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def near_copies_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose 4-word shingles overlap by 85 percent or more."""
+    return jaccard_components(table(spark, tables_dir, "documents"), percent=85, size=4)

@@ -45,17 +45,20 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4, id_col
     # Most links show among texts with the same least shingle. What is left needs the full search.
     first = able.select("key", F.col("key").alias("component"), "n", "shingles", F.explode("quick").alias("group"))
     spread = first.groupBy("group").count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK))
-    early = _search(first.join(spread, "group").withColumn("work", F.xxhash64("group", F.pmod(F.xxhash64("key"), F.col("blocks")))), percent, parts)
+    early = _search(first.join(spread, "group").withColumn("work", F.xxhash64("group", F.pmod(F.xxhash64("key"), F.col("blocks")))), percent, parts).checkpoint()
     known = components(early)
     labelled = able.join(known.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     narrow = labelled.select("key", "component", F.explode("groups").alias("group"))
-    open_groups = narrow.groupBy("group").agg(F.count("*").alias("count"), F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low != high").select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    pairs = narrow.join(open_groups, "group") \
-        .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("key", "component", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("work"))
-    late = _search(pairs.join(able.select("key", "n", "shingles"), "key"), percent, parts)
+    open_groups = narrow.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
+    # Groups that share texts are searched as one, so that each text is sent once and not with every shingle.
+    cluster = components(narrow.join(open_groups, "group").select(F.col("key").alias("a"), F.col("group").alias("b"))) \
+        .select(F.col("node").alias("key"), F.col("component").alias("cluster"))
+    inside = labelled.join(cluster, "key").select("key", "component", "n", "shingles", "cluster")
+    spread = inside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    late = _search(inside.join(spread, "cluster")
+                   .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                   .withColumn("work", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))), percent, parts)
     member = components(early.union(late))
 
     component = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("least")) \

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidewater.llm import quality
+from tidewater.llm import personal_data, quality
 from tidewater.llm.decontamination import find_benchmark
 from tidewater.llm.jaccard_join import jaccard_components
 from tidewater.llm.near_vectors import near_vectors
@@ -78,3 +78,16 @@ def documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents whose 4-word shingles overlap by 85 percent or more."""
     return jaccard_components(table(spark, tables_dir, "documents"), percent=85, size=4)
+
+
+def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the personal data in every document: valid matches by kind, and all spans with those that the model adds."""
+    docs = table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+
+    def count(number: int, kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(number, kind) for number, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.written(F.col("base_spans")), 256).alias("base_sha256"),
+                        personal_data.written(F.col("spans")).alias("spans"))

@@ -74,11 +74,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10, remove:
                   text_column: str = "text", **columns: str) -> DataFrame:
     """The documents, with their own columns, without those that hold benchmark windows, or without
     just the words that lie in them. See ``find_benchmark``."""
-    found = find_benchmark(docs, benchmark, size, text_column, **columns)
+    plain, text = docs.toDF(*(f"_{i}" for i in range(len(docs.columns)))), docs.columns.index(text_column)
+    found = find_benchmark(plain, benchmark, size, f"_{text}", **columns)
     if remove == "documents":
-        return found.where(F.size("hits") == 0).select(*docs.columns)
-    kept = found.select(*docs.columns, "hits")
-    return kept.mapInArrow(partial(_without_hits, text=docs.columns.index(text_column)), docs.schema)
+        return found.where(F.size("hits") == 0).select(*plain.columns).toDF(*docs.columns)
+    kept = found.select(*plain.columns, "hits").mapInArrow(partial(_without_hits, text=text), plain.schema)
+    return kept.toDF(*docs.columns)
 
 
 def _hit_words(data: np.ndarray, found, grams: Grams) -> tuple[np.ndarray, dict[int, set[str]]]:

@@ -178,5 +178,6 @@ def _scored(batches: Iterable[pa.RecordBatch], model, text: int, name: str) -> I
         values = [_signals(statistics(c), own) @ own.weights for c in chunks([narrow])]
         value = np.concatenate(values) if values else np.zeros(0)
         # A trace of the raw value keeps the order within a level of the curve.
-        result = np.clip(np.interp(value, *own.curve) * (1 - 1e-6) + 1e-6 * np.clip(value, 0, 1), 0, 1)
+        trace = 1e-6 * (np.clip(value, 0, 1) - 0.5) if own.weights.any() else 0
+        result = np.clip(np.interp(value, *own.curve) + trace, 0, 1)
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(result)], [*batch.schema.names, name])

@@ -69,6 +69,11 @@ def _stage(df: DataFrame, out: str, kind: Column, parts_json: Column, temp: tupl
     return staged.withColumn(out, geom).drop("_gk", "_gs", "_gp", *temp)
 
 
+#: Number forms of WKT that JSON lacks: a plus sign, leading zeros, no digit before or after the point.
+WKT_NUMBERS = ((r"(?<![0-9.eE])\+(?=[0-9.])", ""), (r"(?<![0-9.eE+-])(-?)0+(?=[0-9])", "$1"),
+               (r"(?<![0-9])\.(?=[0-9])", "0."), (r"(?<=[0-9])\.(?![0-9])", ".0"))
+
+
 def _wkt_kind(t: Column) -> Column:
     word = F.upper(F.regexp_extract(t, r"^\s*([A-Za-z]+)\s*\(", 1))
     return F.element_at(F.create_map(*[x for k, v in WKT_NAMES.items() for x in (F.lit(k), F.lit(v))]), word)
@@ -77,6 +82,8 @@ def _wkt_kind(t: Column) -> Column:
 def _wkt_parts_json(t: Column, kind: Column) -> Column:
     """WKT coordinates rewritten as JSON nested part > ring > vertex > [x, y]."""
     body = F.regexp_extract(t, r"^\s*[A-Za-z]+\s*(\(.*\))\s*$", 1)
+    for form, plain in WKT_NUMBERS:
+        body = F.regexp_replace(body, form, plain)
     js = F.regexp_replace(F.translate(F.regexp_replace(body, rf"({_NUM})\s+({_NUM})", "[$1,$2]"), "()", "[]"),
                           r"\s+", "")
     inner = F.expr("substring(_wj, 2, length(_wj) - 2)")

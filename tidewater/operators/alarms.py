@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.joins import bounded_broadcast
 
 NUMERIC_FIELDS = ("severity", "metric")
-TEXT_FIELDS = ("bid", "reason", "scene", "org_id")
+TEXT_FIELDS = ("bid", "reason", "scene", "org_id", "severity", "metric", "event_time")
 COMPARISONS = ("=", "!=", "<>", "<", "<=", ">", ">=", "like")
 ALARM_TYPE = "A_T_BASE_STATION"
 
@@ -54,7 +54,9 @@ def rule_programs(active: DataFrame, identifications: DataFrame, conditions: Dat
              .withColumn("g", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     cond_struct = F.struct(
         F.col("id"), F.col("condition_field").alias("field"), F.col("comparison").alias("cmp"),
-        F.col("expression").alias("lit"),
+        # A backslash is an ordinary character in a rule's pattern.
+        F.when(F.col("comparison") == "like", F.replace("expression", F.lit("\\"), F.lit("\\\\")))
+        .otherwise(F.col("expression")).alias("lit"),
         F.col("expression").try_cast("double").alias("num"))
     groups = (conds.groupBy("alarm_rule_id", "g")
               .agg(F.sort_array(F.collect_list(cond_struct)).alias("conds"))
@@ -89,10 +91,16 @@ def rule_predicate() -> Column:
 
 def match_rules(events: DataFrame, programs: DataFrame, keep: tuple[str, ...] = ("partition", "msg_offset"),
                 text_fields: tuple[str, ...] = TEXT_FIELDS, max_broadcast_rows: int = 200_000) -> DataFrame:
-    """One row per matching (event, rule), with the event columns and ``alarm_rule_id``."""
+    """One row per matching (event, rule), with the event columns and ``alarm_rule_id``.
+
+    Numbers and times are compared with a rule's texts in their usual written form. Events are
+    looked up only by the fields that rules are anchored on.
+    """
     present = [f for f in text_fields if f in events.columns]
-    ev_map = F.create_map(*[x for f in present for x in (F.lit(f), F.col(f))])
-    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("_f"), F.col(f).alias("_v")) for f in present]))
+    ev_map = F.create_map(*[x for f in present for x in (F.lit(f), F.col(f).cast("string"))])
+    anchors = {r[0] for r in programs.select("anchor_field").distinct().collect()}
+    keyed = [f for f in present if f in anchors] or present[:1]
+    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("_f"), F.col(f).cast("string").alias("_v")) for f in keyed]))
     cols = list(dict.fromkeys([*keep, *events.columns]))
     staged = events.select(*cols, ev_map.alias("_ev"), pairs.alias("_p"))
     staged = staged.select(*cols, "_ev", F.col("_p._f").alias("_f"), F.col("_p._v").alias("_v"))

@@ -91,6 +91,16 @@ def _split(staged: DataFrame, keep: Sequence[str], names: Sequence[str], value:
     return Parsed(rows, rejects)
 
 
+def one_json_object(text: Column, schema: T.StructType) -> Column:
+    """The text as a struct, or null unless it is exactly one well-formed JSON object.
+
+    Read as the only element of an array, so that anything after the object is an error too.
+    """
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), strict)
+    return F.when(text.rlike(r"^\s*\{") & (F.size(found) == 1), found[0])
+
+
 def parse_json_lines(df: DataFrame, schema: Sequence[tuple[str, str, str]], value: str = "value",
                      keep: Sequence[str] = (), corrupt: str = "corrupt") -> DataFrame:
     """Bind JSON object text to a declared record, keeping a corrupt marker.
@@ -102,14 +112,9 @@ def parse_json_lines(df: DataFrame, schema: Sequence[tuple[str, str, str]], valu
     ``corrupt`` holds the text (null for null).
     """
     text_schema = T.StructType(
-        [T.StructField(j, T.StringType()) for j, _, _ in schema]
-        + [T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(F.col(value), text_schema,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    t = F.ltrim(F.col(value))
-    is_object = t.startswith("{") & F.rtrim(F.col(value)).endswith("}")
-    staged = df.select(*keep, F.col(value), parsed.alias("_j"))
-    good = (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & is_object)
+        [T.StructField(j, T.StringType()) for j, _, _ in schema])
+    staged = df.select(*keep, F.col(value), one_json_object(F.col(value), text_schema).alias("_j"))
+    good = F.col("_j").isNotNull()
     cols = []
     for j, name, kind in schema:
         raw = F.col("_j").getField(j)

@@ -84,6 +84,10 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, point_id: str, sh
     return joined.select(F.col("_pid").alias(point_id), F.col("_sid").alias(shape_id), *keep_point, *keep_shape)
 
 
+#: Grid cells that the search for the nearest shape may list: for each shape on average, and in any case.
+CELLS_PER_SHAPE, LEAST_CELLS = 64, 10_000
+
+
 def _cells_sized(env: Column, size: Column) -> Column:
     x0, x1 = F.floor(env["xmin"] / size), F.floor(env["xmax"] / size)
     y0, y1 = F.floor(env["ymin"] / size), F.floor(env["ymax"] / size)
@@ -92,36 +96,39 @@ def _cells_sized(env: Column, size: Column) -> Column:
 
 
 def nearest_shape(spark: SparkSession, points: DataFrame, shapes: DataFrame, point_id: str, shape_id: str,
-                  x: str = "x", y: str = "y", geom: str = "geometry", start: float | None = None,
-                  max_rounds: int = 40) -> DataFrame:
+                  x: str = "x", y: str = "y", geom: str = "geometry", start: float | None = None) -> DataFrame:
     """For every point, the nearest polygon and its planar distance (0 inside or on it).
 
     Rounds of growing radius R: polygons are listed under the cells of
     their bounding box grown by R (cells of side R), each unresolved point
     is tested against the polygons listed in its cell, and a point whose
     best distance is at most R is final, since every polygon not listed is
-    farther than R. The rest go to the next round with R doubled, so the
-    work per point stays near its true neighbourhood. Ties go to the
-    smallest polygon id.
+    farther than R. The rest go to the next round with R doubled, until no
+    point is left, so the work per point stays near its true neighbourhood.
+    The first R is at least so large that a few wide polygons among small
+    ones do not fill the grid. Ties go to the smallest polygon id. Points
+    without finite coordinates are left out.
     """
     from tidewater.session import checkpoint_root
     checkpoint_root(spark)
     polys = shapes.where(F.col(geom).isNotNull()).select(
         F.col(shape_id).alias("_sid"), F.col(geom)["parts"].alias("_parts"), geo.envelope(geom).alias("_env")).cache()
-    ext = polys.agg(F.min("_env.xmin"), F.min("_env.ymin"), F.max("_env.xmax"), F.max("_env.ymax"),
-                    F.count(F.lit(1))).first()
-    pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+    wide, high = F.expr("_env.xmax - _env.xmin"), F.expr("_env.ymax - _env.ymin")
+    count, sides, surface = polys.agg(F.count(F.lit(1)), F.sum(wide + high), F.sum(wide * high)).first()
+    pts = points.where((F.abs(x) < float("inf")) & (F.abs(y) < float("inf"))).select(
         F.col(point_id).alias("_pid"), F.col(x).alias("_x"), F.col(y).alias("_y"))
     schema = T.StructType([T.StructField(point_id, pts.schema["_pid"].dataType),
                            T.StructField(shape_id, polys.schema["_sid"].dataType),
                            T.StructField("distance", T.DoubleType())])
-    if ext[4] == 0:
+    if count == 0:
         return spark.createDataFrame([], schema)
     radius = start or suggest_cell(shapes.where(F.col(geom).isNotNull()), geom)
     dist = F.expr(f"IF({geo.covers_sql('_parts', '_x', '_y')}, 0D, {geo.edge_distance_sql('_parts', '_x', '_y')})")
+    while surface / radius ** 2 + 3 * sides / radius > CELLS_PER_SHAPE * count + LEAST_CELLS:
+        radius *= 2
     results = []
     todo = pts
-    for _ in range(max_rounds):
+    while True:
         cells = polys.select("_sid", "_parts", F.inline(_cells(F.col("_env"), radius, pad=radius)))
         cand = (todo.withColumn("cx", F.floor(F.col("_x") / radius)).withColumn("cy", F.floor(F.col("_y") / radius))
                 .join(bounded_broadcast(cells), ["cx", "cy"]).withColumn("_d", dist))
@@ -131,11 +138,8 @@ def nearest_shape(spark: SparkSession, points: DataFrame, shapes: DataFrame, poi
         results.append(done.select(F.col("_pid").alias(point_id), F.col("_b._sid").alias(shape_id),
                                    F.col("_d").alias("distance")))
         todo = todo.join(done.select("_pid"), "_pid", "left_anti").checkpoint()
-        span = max(ext[2] - ext[0], ext[3] - ext[1])
         if todo.isEmpty():
             break
-        if radius > 4 * span + 1:
-            break
         radius *= 2
     out = results[0]
     for r in results[1:]:

@@ -26,7 +26,7 @@ def active_rules_of(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def programs_of(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    active = active_rules_of(t).cache()
+    active = active_rules_of(t)
     return active, ops.rule_programs(active, t["alarm_rule_identifications"], t["alarm_rule_conditions"])
 
 

@@ -22,6 +22,8 @@ from tidewater.llm.texts import LOWER, NOT_SPACE, NULL_ID, Chunk, byte_symbols,
 
 #: Documents that one task searches at a time; larger groups are searched block against block.
 BLOCK = 1024
+#: What a probe of a long list costs for each halving, next to counting a member of a short one.
+PROBE_COST = 3.0
 _SHARED = (np.dtype(np.uint64), np.dtype(np.uint32), np.dtype(np.uint8), np.dtype(np.uint32))
 
 
@@ -43,19 +45,19 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4, id_col
         partial(_able, percent=percent), "key long, n int, shingles binary, quick array<long>, groups array<long>").checkpoint()
 
     # Most links show among texts with the same least shingle. What is left needs the full search.
-    first = able.select("key", F.col("key").alias("component"), "n", "shingles", F.explode("quick").alias("group"))
-    spread = first.groupBy("group").count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK))
-    early = _search(first.join(spread, "group").withColumn("work", F.xxhash64("group", F.pmod(F.xxhash64("key"), F.col("blocks")))), percent, parts).checkpoint()
-    known = components(early)
-    labelled = able.join(known.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    narrow = labelled.select("key", "component", F.explode("groups").alias("group"))
+    # Texts find their places by narrow rows; their shingles join last.
+    quick = able.select("key", F.col("key").alias("component"), F.explode("quick").alias("group"))
+    spread = quick.groupBy("group").count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK))
+    early = _search(able, quick.join(spread, "group").withColumn("work", F.xxhash64("group", F.pmod(F.xxhash64("key"), F.col("blocks")))), percent, parts).checkpoint()
+    known = components(early).withColumnRenamed("node", "key")
+    narrow = able.select("key", F.explode("groups").alias("group")).join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
     open_groups = narrow.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
     # Groups that share texts are searched as one, so that each text is sent once and not with every shingle.
     cluster = components(narrow.join(open_groups, "group").select(F.col("key").alias("a"), F.col("group").alias("b"))) \
         .select(F.col("node").alias("key"), F.col("component").alias("cluster"))
-    inside = labelled.join(cluster, "key").select("key", "component", "n", "shingles", "cluster")
+    inside = able.select("key").join(cluster, "key").join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
     spread = inside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    late = _search(inside.join(spread, "cluster")
+    late = _search(able, inside.join(spread, "cluster")
                    .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                    .withColumn("work", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))), percent, parts)
@@ -226,12 +228,13 @@ def _batch(out: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["key", "n", "shingles", "quick", "groups"])
 
 
-def _search(work: DataFrame, percent: int, parts: int) -> DataFrame:
+def _search(able: DataFrame, places: DataFrame, percent: int, parts: int) -> DataFrame:
+    """Links among the texts that ``places`` (key, component, work) brings together in one piece of work."""
     def search(table: pa.Table) -> pa.Table:
         return _linked(table, percent)
 
-    return work.select("work", "key", "component", "n", "shingles").repartition(parts, "work") \
-        .groupBy("work").applyInArrow(search, "a long, b long")
+    return able.select("key", "n", "shingles").join(places.select("key", "component", "work"), "key") \
+        .repartition(parts, "work").groupBy("work").applyInArrow(search, "a long, b long")
 
 
 def _linked(table: pa.Table, percent: int) -> pa.Table:
@@ -269,7 +272,7 @@ class Lists:
         of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         elements = np.concatenate(sets)
         order = np.lexsort((of, elements))
-        self.of, elements = of[order], elements[order]
+        self.of, elements = of[order].astype(np.int32), elements[order]
         first = np.flatnonzero(np.append(True, elements[1:] != elements[:-1]))
         self.elements, self.starts, self.ends = elements[first], first, np.append(first[1:], len(elements))
 
@@ -282,9 +285,11 @@ class Lists:
         order = np.argsort(length)
         at, length = at[order], length[order]
         # So many of the longest lists are set aside that a partner must still show in the short ones.
-        long = min(needed - 1, int(needed / (0.01 * np.log2(length[-1] + 1) + 1)))
+        long = min(needed - 1, int(needed / (PROBE_COST * np.log2(length[-1] + 1) + 1)))
         short = at[:len(at) - long]
-        found, count = np.unique(self.of[ranges(self.starts[short], self.ends[short] - self.starts[short])], return_counts=True)
+        count = np.bincount(self.of[ranges(self.starts[short], self.ends[short] - self.starts[short])])
+        found = np.flatnonzero(count)
+        count = count[found]
         keep = (count >= needed - long) & (found != i) & (100 * np.minimum(sizes[found], sizes[i]) >= percent * np.maximum(sizes[found], sizes[i]))
         found, count = found[keep], count[keep]
         for k in range(len(at) - long, len(at)):

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tidewater.session import checkpoint_root
 
+#: Links that one task joins up before the rounds between tasks begin.
+TASK_LINKS = 1 << 20
+
 
 def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest index that each of ``n`` nodes reaches over the links a - b."""
@@ -24,20 +30,33 @@ def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of a task's links, with one link from each node to the smallest."""
+    held = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+    if held:
+        a, b = (np.concatenate(c) for c in zip(*held))
+        nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+        root = local_components(len(nodes), place[:len(a)], place[len(a):])
+        far = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[far]), pa.array(nodes[root[far]])], ["a", "b"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); a component is its smallest node.
 
-    Alternates two steps until nothing changes: each node hands its smallest neighbour to its
+    Tasks of at most about ``TASK_LINKS`` links first shorten the paths among their own. Then the
+    job alternates two steps until nothing changes: each node hands its smallest neighbour to its
     larger neighbours, then to its smaller ones. Both keep all components whole, and a few rounds
     turn each into a star around its smallest node. Links stay in Spark; every round is written to
     the checkpoint folder. A link with a null end is ignored.
     """
     checkpoint_root(links.sparkSession)
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
-        .where("a is not null and b is not null and a != b").distinct().checkpoint()
+    found = links.select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b")) \
+        .where("a is not null and b is not null and a != b").checkpoint()
+    edges = found.repartition(found.count() // TASK_LINKS + 1).mapInArrow(_stars, "a long, b long").distinct().checkpoint()
     before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 1e6), F.sum(F.hash("a", "b").cast("long"))).first()
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b").cast("long"))).first()
         if state == before:
             break
         before = state

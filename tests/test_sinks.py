@@ -7,9 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import readings
+from tidewater.plans import areas, readings
 from tidewater.plans.tables import table
-from tidewater.sinks.catalog import insert_into, recover_partitions
+from tidewater.sinks.catalog import insert_into, new_table_name, recover_partitions
 from tidewater.sinks.files import write_parquet
 from tidewater.sources.jdbc import read_jdbc, time_slice_query, window_bounds
 
@@ -65,6 +65,20 @@ def test_catalog_insert_by_position_and_modes(spark):
     assert [tuple(r) for r in spark.table("pos_target").collect()] == [("x", 1)]
 
 
+def test_appends_keep_the_rows_of_an_existing_table(spark, tables_dir):
+    name = new_table_name("kept_readings")
+    once = readings.catalog_table_insert(spark, tables_dir, table_name=name).count()
+    assert once and readings.catalog_table_insert(spark, tables_dir, table_name=name).count() == 2 * once
+
+
+def test_area_names_survive_partitioning(spark, tables_dir, scratch):
+    # Names made up for the test: folder names alone would turn them into numbers and nulls.
+    rows = [("a", "007", "R1", "x"), ("b", "12", "R1", "x"), ("c", "", None, "x"), ("d", None, "R2", None)]
+    source = spark.createDataFrame(rows, "id string, name string, region string, area string")
+    copy = areas.security_areas_partitioned_copy(spark, tables_dir, source=source, out=f"{scratch}/areas")
+    assert sorted(tuple(r) for r in copy.collect()) == rows
+
+
 def test_partition_repair_sees_outside_folders(spark, tables_dir):
     counts = {r.kpi: r.rows for r in readings.readings_partition_repair(spark, tables_dir).collect()}
     src = {r.kpi: r["count"] for r in table(spark, tables_dir, "site_readings").groupBy("kpi").count().collect()}

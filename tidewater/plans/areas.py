@@ -13,7 +13,7 @@ from tidewater.plans.messages import station_events
 from tidewater.plans.stations import logical_points, nodes
 from tidewater.plans.tables import table
 from tidewater.session import materialize, run_folder
-from tidewater.sinks.files import write_parquet
+from tidewater.sinks.files import read_exact, with_exact, write_parquet
 
 
 def areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,8 +181,8 @@ def security_areas_partitioned_copy(spark: SparkSession, tables_dir: str, source
     """
     out = out or run_folder(spark, "security_areas_partitioned_copy")
     src = source if source is not None else table(spark, tables_dir, "security_areas")
-    write_parquet(src, out, mode=mode, num_partitions=num_partitions, partition_by=("name",))
-    return spark.read.parquet(out).select("id", "name", "region", "area")
+    write_parquet(with_exact(src, "name"), out, mode=mode, num_partitions=num_partitions, partition_by=("name",))
+    return read_exact(spark.read.parquet(out), "name").select("id", "name", "region", "area")
 
 
 # For the default ring the half-open non-zero winding rule reduces to this box test.

@@ -13,8 +13,8 @@ from tidewater.operators.records import rows_to_json, rows_to_lines
 from tidewater.plans.stations import LOGICAL, nodes
 from tidewater.plans.tables import table
 from tidewater.session import run_folder
-from tidewater.sinks.catalog import insert_into, recover_partitions
-from tidewater.sinks.files import write_parquet
+from tidewater.sinks.catalog import insert_into, new_table_name, recover_partitions
+from tidewater.sinks.files import read_exact, with_exact, write_parquet
 from tidewater.sources.jdbc import in_window, window_bounds
 
 SAMPLE_KEY = ("moid", "kpi", "d")
@@ -143,14 +143,17 @@ def readings_time_slice(spark: SparkSession, tables_dir: str, start: str = "2026
 
 def readings_time_slice_extract(spark: SparkSession, tables_dir: str, start: str = "2026-03-05 00:00:00",
                                 amount: int = 6, unit: str = "HOURS", out: str | None = None,
-                                table_name: str = "readings_extract") -> DataFrame:
-    """Extract one window, append it as Parquet partitioned by day and register the partitions."""
+                                table_name: str | None = None) -> DataFrame:
+    """Extract one window, append it as Parquet partitioned by day and register the partitions.
+
+    The table lies over ``out``. It is created if missing, under a new name unless one is given.
+    """
+    table_name = table_name or new_table_name("readings_extract")
     out = out or run_folder(spark, "readings_time_slice_extract")
     rows = time_slice(readings(spark, tables_dir), "d", start, amount, unit) \
         .select(*READING_COLUMNS, F.to_date("d").alias("day"))
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
-    spark.sql(f"CREATE TABLE {table_name} ({ddl}) USING parquet PARTITIONED BY (day) LOCATION '{out}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({ddl}) USING parquet PARTITIONED BY (day) LOCATION '{out}'")
     write_parquet(rows, out, mode="append", partition_by=("day",))
     recover_partitions(spark, table_name)
     return spark.table(table_name).select(*READING_COLUMNS, "day")
@@ -171,29 +174,35 @@ def readings_partitioned_write(spark: SparkSession, tables_dir: str, out: str |
                                num_partitions: int = 8, mode: str = "append") -> DataFrame:
     """Write the readings as Parquet partitioned by kpi in ``num_partitions`` write tasks."""
     out = out or run_folder(spark, "readings_partitioned_write")
-    write_parquet(readings(spark, tables_dir), out, mode=mode, num_partitions=num_partitions,
+    write_parquet(with_exact(readings(spark, tables_dir), "kpi"), out, mode=mode, num_partitions=num_partitions,
                   partition_by=("kpi",))
-    return spark.read.parquet(out).select(*READING_COLUMNS)
+    return read_exact(spark.read.parquet(out), "kpi").select(*READING_COLUMNS)
+
 
+def readings_partition_repair(spark: SparkSession, tables_dir: str, table_name: str | None = None) -> DataFrame:
+    """Register partition folders written outside the catalog, then count rows per partition.
 
-def readings_partition_repair(spark: SparkSession, tables_dir: str, table_name: str = "readings_by_kpi") -> DataFrame:
-    """Register partition folders written outside the catalog, then count rows per partition."""
+    The folders are new, and so must the table be.
+    """
+    table_name = table_name or new_table_name("readings_by_kpi")
     out = run_folder(spark, "readings_partition_repair")
     src = readings(spark, tables_dir)
     write_parquet(src, out, partition_by=("kpi",))
     cols = [f for f in src.schema.fields if f.name != "kpi"] + [src.schema["kpi"]]
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cols)
-    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
     spark.sql(f"CREATE TABLE {table_name} ({ddl}) USING parquet PARTITIONED BY (kpi) LOCATION '{out}'")
     recover_partitions(spark, table_name)
     return spark.table(table_name).groupBy("kpi").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def catalog_table_insert(spark: SparkSession, tables_dir: str, table_name: str = "readings_archive",
+def catalog_table_insert(spark: SparkSession, tables_dir: str, table_name: str | None = None,
                          mode: str = "append") -> DataFrame:
-    """Insert the readings time slice into an existing catalog table by column position."""
-    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
-    spark.sql(f"CREATE TABLE {table_name} (reading_id bigint, moid string, kpi string, d timestamp, "
+    """Insert the readings time slice into a catalog table by column position.
+
+    A table that exists keeps its rows under ``append``; without a name a new one is made.
+    """
+    table_name = table_name or new_table_name("readings_archive")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} (reading_id bigint, moid string, kpi string, d timestamp, "
               f"value double, quality int, loaded_at timestamp) USING parquet")
     insert_into(readings_time_slice(spark, tables_dir), table_name, mode=mode)
     return spark.table(table_name)

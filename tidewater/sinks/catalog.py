@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+def new_table_name(prefix: str) -> str:
+    """A table name that no other run uses."""
+    return f"{prefix}_{uuid.uuid4().hex}"
+
+
 def insert_into(df: DataFrame, table_name: str, mode: str = "append") -> None:
     """Insert into an existing catalog table, matching columns by position."""
     m = (mode or "append").strip().lower()

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SAVE_MODES = ("append", "overwrite")
 
@@ -52,6 +53,20 @@ def write_parquet(df: DataFrame, path: str, mode: str | None = "append",
             df.unpersist()
 
 
+def with_exact(df: DataFrame, *columns: str) -> DataFrame:
+    """Copy text columns before they become folder names.
+
+    A folder name loses the difference between null and the empty text, and
+    ``007`` may come back as a number; the copy in the files keeps the value.
+    """
+    return df.withColumns({f"{c}_exact": F.col(c) for c in columns})
+
+
+def read_exact(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows as they were before :func:`with_exact` and a partitioned write."""
+    return df.drop(*columns).withColumnsRenamed({f"{c}_exact": c for c in columns})
+
+
 def write_text(df: DataFrame, path: str, column: str = "value", mode: str | None = "append",
                partition_by: Sequence[str] = ()) -> bool:
     """Write one text line per row from ``column`` (plus partition columns); empty input writes nothing."""

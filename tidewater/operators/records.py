@@ -180,16 +180,16 @@ def rows_to_json(df: DataFrame, columns: Sequence[str] | None = None, out: str =
     return df.select(*keep, F.to_json(F.struct(*columns), options or {}).alias(out))
 
 
-def key_lines(df: DataFrame, index: int, sep: str = ",", value: str = "value") -> Parsed:
+def key_lines(df: DataFrame, index: int, sep: str = ",", value: str = "value", keep: Sequence[str] = ()) -> Parsed:
     """Key each line by its 0-based field ``index``; the value is the whole line.
 
-    Lines without that field are rejected.
+    Lines without that field are rejected, with the ``keep`` columns to find them by.
     """
     parts = split_fields(F.col(value), sep)
-    staged = df.select(F.get(parts, index).alias("key"), F.col(value).alias("value"))
-    return Parsed(staged.where(F.col("key").isNotNull()),
+    staged = df.select(*keep, F.get(parts, index).alias("key"), F.col(value).alias("value"))
+    return Parsed(staged.where(F.col("key").isNotNull()).select("key", "value"),
                   staged.where(F.col("key").isNull()).select(
-                      "value", F.lit("missing key field").alias("problem")))
+                      *keep, "value", F.lit("missing key field").alias("problem")))
 
 
 def key_maps(df: DataFrame, key: str, m: str = "m", keep: Sequence[str] = ()) -> Parsed:

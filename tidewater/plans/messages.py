@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.records import Field, Parsed, parse_json_lines, parse_lines
 from tidewater.plans.tables import table
+from tidewater.session import run_folder
+from tidewater.sinks.files import write_parquet
 
 MESSAGE_ID = ("topic", "partition", "msg_offset")
 
@@ -94,10 +96,20 @@ def flows(spark: SparkSession, tables_dir: str, keep=("partition", "msg_offset")
     return once_parsed(good.drop("corrupt", "value"))
 
 
-def station_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed alarm event rows from every station.alarm message line, copies included."""
+def quarantined(parsed: Parsed, out: str) -> DataFrame:
+    """Append the rejected records to ``out``/quarantine and go on with the good ones."""
+    write_parquet(parsed.rejects, f"{out}/quarantine")
+    return parsed.rows
+
+
+def station_lines_parse(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Typed alarm event rows from every station.alarm message line, copies included.
+
+    Bad lines are written to ``out``/quarantine with the message they came in.
+    """
     msgs = of_topic(messages(spark, tables_dir), ALARM_TOPIC)
-    return parse_station_lines(msgs).rows
+    parsed = parse_station_lines(msgs, keep=MESSAGE_ID)
+    return quarantined(parsed, out or run_folder(spark, "station_lines_parse")).drop("topic")
 
 
 def flow_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.records import key_lines, lines_to_maps, map_keys_of, map_records, maps_to_rows
 from tidewater.operators.sql import sql_view
-from tidewater.plans.messages import ALARM_TOPIC, KV_TOPIC, messages, of_topic
+from tidewater.plans.messages import ALARM_TOPIC, KV_TOPIC, MESSAGE_ID, messages, of_topic, quarantined
+from tidewater.session import run_folder
 
 
-def kv_lines_to_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ops.kv lines as maps naming their first two fields key0 and key1."""
+def kv_lines_to_maps(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """ops.kv lines as maps naming their first two fields key0 and key1; other lines go to ``out``/quarantine."""
     msgs = of_topic(messages(spark, tables_dir), KV_TOPIC)
-    return lines_to_maps(msgs, ("key0", "key1"), keep=("partition", "msg_offset")).rows
+    parsed = lines_to_maps(msgs, ("key0", "key1"), keep=MESSAGE_ID)
+    return quarantined(parsed, out or run_folder(spark, "kv_lines_to_maps")).drop("topic")
 
 
 def maps_to_columns(spark: SparkSession, tables_dir: str, view: str = "kv_records") -> DataFrame:
@@ -28,10 +30,11 @@ def maps_to_columns(spark: SparkSession, tables_dir: str, view: str = "kv_record
     return spark.table(view)
 
 
-def alarm_lines_keyed(spark: SparkSession, tables_dir: str, index: int = 6, sep: str = ",") -> DataFrame:
-    """station.alarm lines keyed by one comma-separated field; lines without it set aside."""
+def alarm_lines_keyed(spark: SparkSession, tables_dir: str, index: int = 6, sep: str = ",",
+                      out: str | None = None) -> DataFrame:
+    """station.alarm lines keyed by one comma-separated field; lines without it go to ``out``/quarantine."""
     msgs = of_topic(messages(spark, tables_dir), ALARM_TOPIC).where(F.col("value").isNotNull())
-    return key_lines(msgs, index, sep).rows
+    return quarantined(key_lines(msgs, index, sep, keep=MESSAGE_ID), out or run_folder(spark, "alarm_lines_keyed"))
 
 
 def sql_view_chain(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import decimal_text, split_fields
 from tidewater.operators.joins import join_lines, join_maps
 from tidewater.operators.records import key_maps, rows_to_json, rows_to_lines, rows_to_maps
-from tidewater.plans.messages import ALARM_TOPIC, messages, of_topic
+from tidewater.plans.messages import ALARM_TOPIC, messages, of_topic, quarantined
 from tidewater.plans.tables import table
 
 LOGICAL = "BASE_STATION_LOGIC"
@@ -101,9 +101,10 @@ def stations_to_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_to_maps(nodes(spark, tables_dir), STATION_MAP, keep=("node_id",))
 
 
-def maps_keyed(spark: SparkSession, tables_dir: str, key: str = "region") -> DataFrame:
-    """Station records keyed by one entry; records without it are set aside."""
-    return key_maps(stations_to_maps(spark, tables_dir), key, keep=("node_id",)).rows.select("node_id", "key", "m")
+def maps_keyed(spark: SparkSession, tables_dir: str, key: str = "region", out: str | None = None) -> DataFrame:
+    """Station records keyed by one entry; records without it go to ``out``/quarantine."""
+    keyed = key_maps(stations_to_maps(spark, tables_dir), key, keep=("node_id",))
+    return quarantined(keyed, out or run_folder(spark, "maps_keyed")).select("node_id", "key", "m")
 
 
 def keyed_lines_join(spark: SparkSession, tables_dir: str) -> DataFrame:

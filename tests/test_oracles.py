@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, duck
-from tidewater.plans import alarms, areas, features, flows, kpi, messages, readings, records, stations
+from tidewater.plans import alarms, areas, features, flows, kpi, messages, readings, records, reports, stations
 
 CASES = [
     (flows.flow_rollup_batch, flows.FLOW_ROLLUP_SQL, None),
@@ -47,6 +47,7 @@ CASES = [
     (readings.readings_partitioned_write, readings.READINGS_SQL, None),
     (readings.readings_partition_repair, readings.PARTITION_COUNTS_SQL, None),
     (readings.catalog_table_insert, readings.TIME_SLICE_SQL, None),
+    (reports.station_daily_report, reports.STATION_DAILY_SQL, None),
     (kpi.kpi_vectors_densify, kpi.DENSIFY_SQL, None),
     (kpi.kpi_component_stats, kpi.COMPONENT_STATS_SQL, None),
 ]

@@ -164,16 +164,29 @@ def features_to_geojson_export(spark: SparkSession, tables_dir: str, out: str |
     return lines
 
 
-def spatial_sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User SQL with the spatial functions in scope: per layer and kind, counts, extent and vertices."""
+FEATURE_SUMMARY = """
+SELECT layer, st_kind(geometry) AS kind, count(*) AS features,
+       min(st_xmin(geometry)) AS xmin, min(st_ymin(geometry)) AS ymin,
+       max(st_xmax(geometry)) AS xmax, max(st_ymax(geometry)) AS ymax,
+       sum(st_npoints(geometry)) AS vertices
+FROM (SELECT layer, geometry FROM features UNION ALL SELECT 'security_area', geometry FROM areas)
+GROUP BY layer, st_kind(geometry)
+"""
+
+
+def spatial_sql_query(spark: SparkSession, tables_dir: str, sql: str = FEATURE_SUMMARY,
+                      view: str = "feature_summary") -> DataFrame:
+    """Run SQL with the ``st_*`` functions over the views ``features`` and ``areas``.
+
+    Both views hold the rows with a valid ``geometry``. The default SQL
+    gives counts, extent and vertices per layer and kind. The result is
+    also registered as ``view``.
+    """
     from tidewater.operators.spatial_sql import spatial_sql
     valid_features(spark, tables_dir).createOrReplaceTempView("features")
-    return spatial_sql(spark, """
-        SELECT layer, st_kind(geometry) AS kind, count(*) AS features,
-               min(st_xmin(geometry)) AS xmin, min(st_ymin(geometry)) AS ymin,
-               max(st_xmax(geometry)) AS xmax, max(st_ymax(geometry)) AS ymax,
-               sum(st_npoints(geometry)) AS vertices
-        FROM features GROUP BY layer, st_kind(geometry)""", view="feature_summary")
+    areas = geo.with_geojson_geometry(table(spark, tables_dir, "security_areas"), "area", "geometry")
+    materialize(areas.where(F.col("geometry").isNotNull())).createOrReplaceTempView("areas")
+    return spatial_sql(spark, sql, view=view)
 
 
 _WKT_NUMBERS = """

@@ -67,9 +67,9 @@ def alarm_station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msgs.select(F.get(split_fields("value", ","), 0).alias("id")).where(F.col("id").isNotNull())
 
 
-def graph_station_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logical base stations whose ids appear in station alarm lines, with typed properties."""
-    return fetch_stations(nodes(spark, tables_dir), alarm_station_ids(spark, tables_dir))
+def graph_station_fetch(spark: SparkSession, tables_dir: str, ids: Iterable[str] | DataFrame | None = None) -> DataFrame:
+    """Logical base stations with the given ids, or those named in station alarm lines, with typed properties."""
+    return fetch_stations(nodes(spark, tables_dir), alarm_station_ids(spark, tables_dir) if ids is None else ids)
 
 
 def stations_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,18 +129,21 @@ def keyed_maps_merge_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_nodes_to_topic(spark: SparkSession, tables_dir: str, topic: str = "station.snapshot",
-                           bootstrap_servers: str | None = None) -> DataFrame:
+                           bootstrap_servers: str | None = None, out: str | None = None) -> DataFrame:
     """Logical stations as keyless JSON messages for an outgoing topic.
 
-    With ``bootstrap_servers`` the messages are also sent; the producer
-    batches them and does not wait on each one.
+    With ``bootstrap_servers`` the messages are sent to the broker, in
+    batches and without a wait for each one; otherwise they go to an outbox
+    folder (``out``, a fresh run folder by default).
     """
+    from tidewater.sinks.topics import send, write_outbox
     rows = station_rows(with_label(nodes(spark, tables_dir)))
     msg = rows_to_json(rows, list(STATION_PROPERTIES), keep=("node_id",))
     msg = msg.select("node_id", F.lit(topic).alias("topic"), "value")
     if bootstrap_servers:
-        from tidewater.sinks.topics import send
         send(msg, bootstrap_servers)
+    else:
+        write_outbox(msg, out or run_folder(spark, "station_nodes_to_topic"))
     return msg
 
 
@@ -148,12 +151,12 @@ def station_nodes_index_export(spark: SparkSession, tables_dir: str, out: str |
                                index: str = "station_nodes") -> DataFrame:
     """Every node as a search document: one JSON object of all its columns.
 
-    With ``out`` the documents are also written there as bulk-load files.
+    The documents are written as bulk-load files to ``out``, a fresh run
+    folder by default.
     """
+    from tidewater.sinks.search import write_bulk_files
     docs = rows_to_json(nodes(spark, tables_dir), keep=("node_id",), out="doc")
-    if out:
-        from tidewater.sinks.search import write_bulk_files
-        write_bulk_files(docs, out, index, "node_id")
+    write_bulk_files(docs, out or run_folder(spark, "station_nodes_index_export"), index, "node_id")
     return docs
 
 

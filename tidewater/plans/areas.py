@@ -77,9 +77,9 @@ def station_geofence_tagging(spark: SparkSession, tables_dir: str, out: str | No
     out = out or run_folder(spark, "station_geofence_tagging")
     if by_region:
         region = nodes(spark, tables_dir).select("node_id", F.col("attr_region").alias("region"))
-        written = write_parquet(tagged.join(region, "node_id", "left"), out, partition_by=("region",))
+        written = write_parquet(tagged.join(region, "node_id", "left"), out, partition_by=("region",), materialize=True)
     else:
-        written = write_parquet(tagged, out)
+        written = write_parquet(tagged, out, materialize=True)
     if not written:
         return tagged
     return spark.read.parquet(out).select("node_id", "moid", "longitude", "latitude", "area_ids")

@@ -31,14 +31,16 @@ def build_session(app: str = "tidewater", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When the session names none (a bare local session), the warehouse
-    location is used and registered as the checkpoint folder, so that
-    ``DataFrame.checkpoint`` and stream checkpoints land in shared storage.
+    A local session that names none uses a folder in its warehouse. On a
+    cluster that could be a disk of one machine, so there the setting is
+    required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tidewater_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

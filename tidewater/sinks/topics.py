@@ -24,11 +24,12 @@ def send(messages: DataFrame, bootstrap_servers: str, **options: str) -> None:
      .option("kafka.bootstrap.servers", bootstrap_servers).options(**options).save())
 
 
-def write_outbox(messages: DataFrame, path: str) -> bool:
+def write_outbox(messages: DataFrame, path: str, materialize: bool = False) -> bool:
     """File form of a topic send: ``(topic, value)`` rows appended as Parquet under ``topic=<name>``.
 
     A relay (or a stream reading the folder) forwards them to the broker;
-    empty input writes nothing.
+    empty input writes nothing. Set ``materialize`` when the messages are
+    expensive to compute.
     """
     from tidewater.sinks.files import write_parquet
-    return write_parquet(messages.select("topic", "value"), path, partition_by=("topic",))
+    return write_parquet(messages.select("topic", "value"), path, partition_by=("topic",), materialize=materialize)

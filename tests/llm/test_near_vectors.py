@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from tidewater.llm.near_vectors import near_vectors
 
@@ -33,5 +34,27 @@ def test_links_equal_brute_force(spark):
     assert all(got[r[0]].n_links == 0 and got[r[0]].kept for r in rows if r[0] >= 500)
 
 
+def test_isolated_pairs_in_a_large_group(spark):
+    """Pairs at the threshold, with nothing else near them, are found but for the stated chance."""
+    rng, n = np.random.default_rng(3), 20_000
+    one, way = rng.standard_normal((2, n, 32))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    way -= (way * one).sum(1)[:, None] * one
+    way /= np.linalg.norm(way, axis=1)[:, None]
+    vectors = np.concatenate([one, 0.9301 * one + np.sqrt(1 - 0.9301 ** 2) * way])
+    table = pa.table({"vec_id": np.arange(2 * n), "embedding": list(vectors), "label": np.zeros(2 * n, np.int32)})
+    got = near_vectors(spark.createDataFrame(table), missed=1e-4).where(f"vec_id >= {n} and n_links = 1 and component_id = vec_id - {n} and not kept")
+    assert got.count() >= n - 10
+
+
+def test_close_vectors_in_a_large_group(spark):
+    """One component that no hyperplane parts is compared in blocks."""
+    rng = np.random.default_rng(4)
+    vectors = 1 + 0.05 * rng.standard_normal((5000, 8))
+    table = pa.table({"vec_id": np.arange(5000), "embedding": list(vectors), "label": np.zeros(5000, np.int32)})
+    got = near_vectors(spark.createDataFrame(table))
+    assert got.where("n_links = 4999 and component_id = 0").count() == 5000
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0

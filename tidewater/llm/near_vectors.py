@@ -1,13 +1,15 @@
-"""Near copies among vectors, by sorted projection passes.
+"""Near copies among vectors, by random projection passes.
 
-Each pass gives every vector a code of random hyperplane signs, sorts the vectors by code and
-compares each with its next neighbours. Near vectors share their leading signs in some pass and
-meet there. Verified links of all passes are joined into components; within each component all
-links are then counted exactly, block against block.
+Each pass gives every vector a code of random hyperplane signs and compares all vectors of one
+group that share a code. Larger groups have longer codes, and so many passes that near vectors
+share a code in one of them but for a stated chance, however the vectors lie. Groups of up to
+``BUCKET`` vectors need no codes and are compared whole. Verified links of all passes are joined
+into components; within each component all links are then counted exactly, block against block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -18,20 +20,23 @@ from pyspark.sql import DataFrame, functions as F
 from tidewater.llm.links import components, local_components
 from tidewater.llm.parcels import partitions
 
-SIGNS = 62
-#: Vectors that the bounds between a pass's partitions are sampled from, for each partition.
-SAMPLE = 64
+#: Vectors that share a code at most, if the hyperplanes part a group evenly.
+BUCKET = 2048
+#: Vectors that are compared with others at a time.
+STRIPE = 256
+#: Passes whose vectors are on their way at a time.
+ROUND = 8
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.93, passes: int = 16, window: int = 32,
+def near_vectors(vectors: DataFrame, threshold: float = 0.93, missed: float = 1e-4,
                  id_column: str = "vec_id", vector_column: str = "embedding", group_column: str = "label") -> DataFrame:
     """Link vectors of one group whose cosine reaches the threshold.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the smallest id
     reachable over links) and kept (whether that is the vector's own id).
 
-    More passes and a wider window find more; no link lies below the threshold. Equal vectors are
-    compared once. Vectors link with nothing if they or their group are null, or if they are zero
+    ``missed`` bounds the chance that two vectors at the threshold are never compared; nearer ones
+    are missed less often, and no link lies below the threshold. Equal vectors are compared once. Vectors link with nothing if they or their group are null, or if they are zero
     or hold null or non-finite components; vectors of different lengths never link. Rows that
     repeat an id count as vectors of their own.
     """
@@ -45,8 +50,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, passes: int = 16,
     distinct = rows.where("usable").groupBy("node").agg(
         F.first("group").alias("group"), F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least")).checkpoint()
 
-    links = _passes(distinct, threshold, passes, window, parts)
-    member = components(links)
+    member = components(_links(distinct, threshold, missed, parts))
     linked = distinct.join(member, "node")
     lowest = linked.groupBy("component").agg(F.min("least").alias("lowest"), F.count("*").alias("members"))
     degrees = _counted(linked.join(lowest, "component"), threshold, parts, distinct.count())
@@ -58,13 +62,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, passes: int = 16,
                       component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 
 
-def _planes(number: int, width: int) -> np.ndarray:
-    return np.random.default_rng([number, width]).standard_normal((width, SIGNS))
+def _passes(signs: int, threshold: float, missed: float) -> int:
+    """How many codes of so many signs two vectors at the threshold need to share one, but for the chance ``missed``."""
+    shared = (1 - math.acos(min(threshold, 1.0)) / math.pi) ** signs
+    return 1 if shared == 1 else math.ceil(math.log(missed) / math.log1p(-shared))
 
 
-def _codes(vectors: np.ndarray, number: int) -> np.ndarray:
-    """The signs of random projections, the first one leading."""
-    return (vectors @ _planes(number, vectors.shape[1]) > 0) @ (1 << np.arange(SIGNS, dtype=np.int64)[::-1])
+def _codes(vectors: np.ndarray, number: int, signs: int) -> np.ndarray:
+    """The signs of the random projections of a pass."""
+    planes = np.random.default_rng([number, vectors.shape[1]]).standard_normal((vectors.shape[1], signs))
+    return (vectors @ planes > 0) @ (1 << np.arange(signs, dtype=np.int64))
 
 
 def _matrices(nodes: np.ndarray, groups: np.ndarray, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -77,67 +84,72 @@ def _matrices(nodes: np.ndarray, groups: np.ndarray, vectors: pa.Array) -> Itera
         yield nodes[own], groups[own], rows / np.sqrt((rows * rows).sum(1))[:, None]
 
 
-def _passes(distinct: DataFrame, threshold: float, passes: int, window: int, parts: int) -> DataFrame:
-    """Verified links: from each vector to the first one it reaches within a partition of a pass."""
-    ranges = max(1, parts // passes)
-    sample = distinct.select("node", F.xxhash64("group").alias("group"), "vector").orderBy("node").limit(SAMPLE * parts).toArrow()
-    total, cuts = distinct.count(), {}
-    for b in sample.to_batches():
-        for _, groups, rows in _matrices(b["node"].to_numpy(), b["group"].to_numpy(), b["vector"]):
-            for number in range(passes):
-                cuts.setdefault(number, []).extend(zip(groups.tolist(), _codes(rows, number).tolist()))
-    bounds = {}
-    for number, keys in cuts.items():
-        keys.sort()
-        # A vector also goes to the next partition if about a window of vectors or fewer lie between it and the bound.
-        margin = -(-window * len(keys) // max(total, 1))
-        at = [len(keys) * i // ranges for i in range(1, ranges)]
-        bounds[number] = [keys[i] for i in at], [keys[max(0, i - margin)] for i in at]
-    dealt = distinct.select("node", F.xxhash64("group").alias("group"), "vector").mapInArrow(
-        partial(_dealt, bounds=bounds, ranges=ranges, parts=parts), "part int, pass int, group long, code long, node long, vector array<double>")
-    return dealt.repartitionById(parts, F.col("part")).sortWithinPartitions("pass", "part", "group", "code", "node") \
-        .mapInArrow(partial(_neighbours, threshold=threshold, window=window), "a long, b long")
-
-
-def _dealt(batches: Iterable[pa.RecordBatch], bounds: dict, ranges: int, parts: int) -> Iterator[pa.RecordBatch]:
-    order = np.dtype([("group", np.int64), ("code", np.int64)])
+def _links(distinct: DataFrame, threshold: float, missed: float, parts: int) -> DataFrame:
+    """Verified links: from each vector to the first one it reaches within a piece of work."""
+    # Below a right angle, codes part near vectors as often as others and save nothing.
+    signs = F.ceil(F.log2(F.col("count") / BUCKET)).cast("int") if threshold > 0 else F.lit(0)
+    large = distinct.groupBy("group").count().where(F.col("count") > BUCKET).select(F.col("group").alias("of"), signs.alias("signs")).checkpoint()
+    most = large.agg(F.max("signs")).first()[0] or 0
+    passes = [_passes(n, threshold, missed) for n in range(most + 1)]
+    sized = distinct.join(F.broadcast(large), F.col("group") == F.col("of"), "left") \
+        .select("node", F.xxhash64("group").alias("group"), F.coalesce("signs", F.lit(0)).alias("signs"), "vector")
+
+    def link(table: pa.Table) -> pa.Table:
+        return _linked(table, threshold)
+
+    links = None
+    for first in range(0, max(passes), ROUND):
+        coded = sized.where(F.element_at(F.array(*map(F.lit, passes)), F.col("signs") + 1) > first).mapInArrow(
+            partial(_coded, passes=passes, first=first), "node long, group long, vector array<double>, codes array<struct<pass:int,code:long>>") \
+            .withColumn("code", F.explode("codes")).select("node", "vector", F.xxhash64("group", F.size("vector"), "code").alias("bucket"))
+        # Where vectors lie close together, many share a code; these are compared block against block.
+        full = coded.groupBy("bucket").count().where(F.col("count") > 2 * BUCKET) \
+            .select(F.col("bucket").alias("of"), F.ceil(F.col("count") / (2 * BUCKET)).cast("int").alias("blocks"))
+        blocks = F.coalesce("blocks", F.lit(1))
+        found = coded.join(F.broadcast(full), F.col("bucket") == F.col("of"), "left") \
+            .withColumn("own", F.pmod(F.xxhash64(F.lit("block"), "node"), blocks).cast("int")) \
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
+            .select("node", "vector", (F.col("own") <= F.col("other")).alias("low"), F.col("own").eqNullSafe(F.col("other")).alias("same"),
+                    F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("work")) \
+            .repartition(parts, "work").groupBy("work").applyInArrow(link, "a long, b long").checkpoint()
+        links = links.union(found) if links else found
+    return links
+
+
+def _coded(batches: Iterable[pa.RecordBatch], passes: list[int], first: int) -> Iterator[pa.RecordBatch]:
+    """The vectors as unit rows, each with its codes in the passes of a round."""
     for b in batches:
-        for nodes, groups, rows in _matrices(b["node"].to_numpy(), b["group"].to_numpy(), b["vector"]):
-            width = rows.shape[1]
-            for number, (ends, margins) in bounds.items():
-                key = np.empty(len(nodes), order)
-                key["group"], key["code"] = groups, _codes(rows, number)
-                own = np.searchsorted(np.array(ends, order), key, "right")
-                reach = np.searchsorted(np.array(margins, order), key, "right")
-                for place, pick in ((own, np.arange(len(nodes))), (own + 1, np.flatnonzero(reach > own))):
-                    part = (number * ranges + place[pick]) % parts
-                    flat = pa.ListArray.from_arrays(pa.array(np.arange(len(pick) + 1) * width, pa.int32()), pa.array(rows[pick].ravel()))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(part, pa.int32()), pa.array(np.full(len(pick), number), pa.int32()), pa.array(groups[pick]),
-                        pa.array(key["code"][pick]), pa.array(nodes[pick]), flat], ["part", "pass", "group", "code", "node", "vector"])
-
-
-def _neighbours(batches: Iterable[pa.RecordBatch], threshold: float, window: int) -> Iterator[pa.RecordBatch]:
-    """Compare each vector with the ``window`` before it; the last ones of a batch carry over."""
-    left: dict[int, tuple] = {}
-    for b in batches:
-        marks = b["group"].to_numpy() ^ (b["pass"].to_numpy().astype(np.int64) << 48)
-        fresh: dict[int, tuple] = {}
-        for nodes, groups, rows in _matrices(b["node"].to_numpy(), marks, b["vector"]):
-            width = rows.shape[1]
-            if width in left:
-                nodes, groups, rows = (np.concatenate(x) for x in zip(left[width], (nodes, groups, rows)))
-            a, z = [], []
-            for step in range(1, min(window, len(nodes) - 1) + 1):
-                near = np.flatnonzero((groups[step:] == groups[:-step]) & (np.einsum("ij,ij->i", rows[step:], rows[:-step]) >= threshold))
-                a.append(near)
-                z.append(near + step)
-            if a:
-                root = local_components(len(nodes), np.concatenate(a), np.concatenate(z))
-                own = np.flatnonzero(nodes != nodes[root])
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[own]), pa.array(nodes[root[own]])], ["a", "b"])
-            fresh[width] = nodes[-window:], groups[-window:], rows[-window:]
-        left |= fresh
+        signs = b["signs"].to_numpy()
+        for n in np.unique(signs):
+            own = b.filter(pa.array(signs == n))
+            numbers = np.arange(first, min(passes[n], first + ROUND), dtype=np.int32)
+            for nodes, groups, rows in _matrices(own["node"].to_numpy(), own["group"].to_numpy(), own["vector"]):
+                codes = np.stack([_codes(rows, number, n) for number in numbers], 1)
+                pairs = pa.StructArray.from_arrays([pa.array(np.tile(numbers, len(nodes))), pa.array(codes.ravel())], ["pass", "code"])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(groups), _lists(rows.ravel(), len(nodes)), _lists(pairs, len(nodes))],
+                                                 ["node", "group", "vector", "codes"])
+
+
+def _lists(values: np.ndarray | pa.Array, n: int) -> pa.ListArray:
+    """``n`` lists of equal length."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * (len(values) // n), pa.int32()), pa.array(values) if isinstance(values, np.ndarray) else values)
+
+
+def _linked(table: pa.Table, threshold: float) -> pa.Table:
+    """Compare the vectors of one block, or those of two blocks with each other."""
+    table = table.combine_chunks()
+    nodes = table["node"].to_numpy()
+    rows = table["vector"].chunk(0).flatten().to_numpy().reshape(len(nodes), -1)
+    low = np.flatnonzero(table["low"].to_numpy())
+    high = low if table["same"][0].as_py() else np.flatnonzero(~table["low"].to_numpy())
+    others, root = rows[high].T, np.arange(len(nodes))
+    for i in range(0, len(low), STRIPE):
+        some = low[i:i + STRIPE]
+        a, b = np.nonzero(rows[some] @ others >= threshold)
+        # What is joined already stays so: each vector links with the root it has.
+        root = local_components(len(nodes), np.append(some[a], np.arange(len(nodes))), np.append(high[b], root))
+    own = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.table({"a": nodes[own], "b": nodes[root[own]]})
 
 
 def _counted(linked: DataFrame, threshold: float, parts: int, total: int) -> DataFrame:

@@ -15,6 +15,7 @@ from tidewater.llm.jaccard_join import jaccard_components, keep_one
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.tokens import tokenizer_text
 from tidewater.session import run_folder
+from tidewater.sources.files import numbered
 
 #: Documents that are less likely good than this go.
 LEAST_QUALITY = 0.3
@@ -27,8 +28,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies: 0.8 of the five-word shingles or more in common."""
-    return keep_one(docs, jaccard_components(docs, percent=80, size=5))
+    """Keep the first document of each group of near copies: 0.8 of the five-word shingles or more in common.
+
+    Document ids may repeat or be null, so rows are told apart by their place in the files.
+    """
+    rows = numbered(docs, "_row")
+    return keep_one(rows, jaccard_components(rows, percent=80, size=5, id_column="_row"), "_row", first_by="doc_id").drop("_row")
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidewater.llm import personal_data, quality
 from tidewater.llm.decontamination import decontaminate, find_benchmark
 from tidewater.llm.jaccard_join import jaccard_components, keep_one
@@ -101,6 +102,16 @@ def test_jaccard_components(docs, texts, nothing):
     assert jaccard_components(nothing).count() == 0
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark, scratch):
+    """An id that stands for a copy and for a text of its own, rows that repeat, and copies without an id."""
+    a, b, c, d = passages(7, 4, 5000)
+    rows = [(7, a), (3, a), (7, b), *[(9, c)] * 3, (None, d), (12, d), (11, d), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/docs")
+    kept = corpus_pipeline.distinct_documents(spark, spark.read.parquet(f"{scratch}/docs"), scratch)
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, a), (7, b), (9, c), (11, d), (None, None)], key=str)
+
+
 def test_benchmark(spark, docs, texts, nothing):
     item = " ".join(words(texts[3])[5:25]).upper().replace("É", "é")
     benchmark = spark.createDataFrame([(7, item), (8, "short"), (9, None), (None, "never seen")], "item_id long, text string")

@@ -71,13 +71,23 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4, id_col
         _real(F.col("id")).alias("doc_id"), F.col("n").alias("n_shingles"), _real(F.coalesce("lowest", "id")).alias("component_id"))
 
 
-def keep_one(docs: DataFrame, grouped: DataFrame, id_column: str = "doc_id", broadcast_rows: int = 1_000_000) -> DataFrame:
-    """The documents, with their own columns, without those whose group has a smaller id.
+def keep_one(docs: DataFrame, grouped: DataFrame, id_column: str = "doc_id", broadcast_rows: int = 1_000_000, first_by: str | None = None) -> DataFrame:
+    """The documents, with their own columns, but only one of each group: the one with the smallest id.
+
+    With ``first_by`` it is the one with the smallest value there, nulls last, then with the
+    smallest id. Ids have to be unique and not null; ``numbered`` gives such ids to any documents.
 
     Few dropped ids are broadcast, so that no text is shuffled; from ``broadcast_rows`` on the two
     sides are shuffled by id.
     """
-    gone = grouped.where("doc_id != component_id").select(F.col("doc_id").alias(id_column)).checkpoint()
+    gone = grouped.where("doc_id != component_id").select("doc_id", "component_id").checkpoint()
+    if first_by:
+        members = gone.union(gone.select("component_id", F.col("component_id").alias("own")).distinct())
+        values = docs.select(F.col(id_column).alias("of"), F.col(first_by).alias("value"))
+        first = members.join(values, F.col("doc_id") == F.col("of")).groupBy("component_id") \
+            .agg(F.min(F.struct(F.col("value").isNull().alias("last"), "value", "doc_id"))["doc_id"].alias("first"))
+        gone = members.join(first.select("first"), F.col("doc_id") == F.col("first"), "left_anti").checkpoint()
+    gone = gone.select(F.col("doc_id").alias(id_column))
     return docs.join(F.broadcast(gone) if gone.count() <= broadcast_rows else gone, id_column, "left_anti").select(*docs.columns)
 
 

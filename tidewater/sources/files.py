@@ -1,8 +1,8 @@
-"""File sources: Parquet tables registered as views."""
+"""File sources: Parquet tables registered as views, and rows numbered by their place in the files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def read_parquet(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
@@ -11,3 +11,16 @@ def read_parquet(spark: SparkSession, path: str, view: str | None = None) -> Dat
     if view:
         df.createOrReplaceTempView(view)
     return df
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with a number of their own, from their file and their place in it.
+
+    The number is the same each time the rows are read, so nothing has to be written to keep it.
+    ``rows`` have to come straight from Parquet files, at most filtered.
+    """
+    paths = sorted(r[0] for r in rows.select("_metadata.file_path").distinct().collect())
+    files = rows.sparkSession.createDataFrame(list(enumerate(paths)), "_file long, _path string")
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_of"), F.col("_metadata.row_index").alias("_place"))
+    return placed.join(F.broadcast(files), F.col("_of") == F.col("_path")) \
+        .select(*(rows[c] for c in rows.columns), (F.shiftleft("_file", 40) + F.col("_place")).alias(name))

@@ -79,3 +79,14 @@ def test_lines_to_maps_and_rows_to_maps(spark):
     assert [r.m for r in p.rows.collect()] == [{"key0": "k1", "key1": "5"}]
     rows = spark.createDataFrame([(1, None)], "a int, b string")
     assert rows_to_maps(rows, {"x": "a", "y": "b"}).first().m == {"x": "1", "y": None}
+
+
+def test_record_code_leaves_pickling_alone(spark, small_dir):
+    """Jobs with Python code must not change how later jobs of the session are sent to the workers."""
+    from pyspark import cloudpickle
+
+    from tidewater.plans.features import feature_convex_hulls
+    from tidewater.plans.records import user_record_function
+    assert user_record_function(spark, small_dir).count() > 0
+    assert feature_convex_hulls(spark, small_dir).count() > 0
+    assert not cloudpickle.list_registry_pickle_by_value()

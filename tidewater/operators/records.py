@@ -206,25 +206,12 @@ def map_records(df: DataFrame, fn: Callable, schema: T.StructType | str) -> Data
 
     ``fn`` takes and returns a pandas DataFrame (one batch in, one batch
     out); Spark partitions the input, so the work scales with the cluster.
-    Prefer Column expressions where they can say the same thing.
+    Prefer Column expressions where they can say the same thing. Workers
+    import the modules that ``fn`` names; pass those they lack with
+    ``--py-files``.
     """
-    _ship_by_value(fn)
-
     def run(batches):
         for pdf in batches:
             yield fn(pdf)
 
     return df.mapInPandas(run, schema)
-
-
-def _ship_by_value(fn: Callable) -> None:
-    """Send this package's functions to the Python workers by value.
-
-    Workers then need no installed copy of the package; user functions
-    from other modules are shipped as usual.
-    """
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])

@@ -207,6 +207,4 @@ def convex_hull_summary(verts: Column) -> Column:
                 kinds.append("Polygon"), corners.append(len(h)), areas.append(abs(a) / 2.0)
         return pd.DataFrame({"kind": kinds, "corners": pd.Series(corners, dtype="int32"), "area": areas})
 
-    from tidewater.operators.records import _ship_by_value
-    _ship_by_value(hull)
     return hull(verts)

@@ -118,8 +118,6 @@ def read_shapefile_records(spark: SparkSession, path: str) -> DataFrame:
                 .select(F.regexp_replace("path", rf"\.{ext}$", "").alias("stem"), F.col("content").alias(ext)))
 
     pairs = listing("shp").join(listing("dbf"), "stem", "left").withColumnRenamed("stem", "path")
-    from tidewater.operators.records import _ship_by_value
-    _ship_by_value(_decode_batches)
     return pairs.mapInPandas(_decode_batches, RECORD_SCHEMA)
 
 

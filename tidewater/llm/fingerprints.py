@@ -17,6 +17,8 @@ from tidewater.llm.texts import byte_symbols, chunks, ranges, spans_hashed
 LOW = np.uint64(0xFFFFFFFF)
 #: Hexadecimal digits of a print: eight for the hash, eight for the position.
 DIGITS = 16
+#: Bytes of text worked on at a time: few enough for the processor's cache.
+CACHED_BYTES = 1 << 17
 
 
 def fingerprint(text: Column, length: int = 16, window: int = 48) -> Column:
@@ -32,7 +34,7 @@ def fingerprint(text: Column, length: int = 16, window: int = 48) -> Column:
 
     def printed(texts: pa.Array) -> pa.Array:
         found = []
-        for c in chunks([pa.RecordBatch.from_arrays([pa.array(np.arange(len(texts))), texts], ["id", "text"])]):
+        for c in chunks([pa.RecordBatch.from_arrays([pa.array(np.arange(len(texts))), texts], ["id", "text"])], CACHED_BYTES):
             count, prints = winnowed(c.data, c.bounds, length, window)
             digits, ends = prints.astype(">u8").tobytes().hex().encode(), np.append(0, np.cumsum(count)) * DIGITS
             found.append(pa.StringArray.from_buffers(len(count), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(digits)))
@@ -47,14 +49,9 @@ def likeness(one: Column, other: Column) -> Column:
     Positions don't matter. Two empty fingerprints are alike (1), an empty and another one aren't
     (0). Null counts as empty.
     """
-    def compared(a: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = _hashes(a), _hashes(b)
-        rows = len(a)
-        shared = np.bincount((np.intersect1d(left, right, assume_unique=True) >> np.uint64(32)).astype(np.int64), minlength=rows)
-        both = sum(np.bincount((s >> np.uint64(32)).astype(np.int64), minlength=rows) for s in (left, right)) - shared
-        return pa.array(np.where(both > 0, shared / np.maximum(both, 1), 1.0))
-
-    return F.arrow_udf(compared, "double")(one, other)
+    a, b = (F.array_distinct(F.regexp_extract_all(F.coalesce(p, F.lit("")), F.lit("(.{8}).{8}"), 1)) for p in (one, other))
+    shared = F.size(F.array_intersect(a, b))
+    return F.coalesce(F.try_divide(shared, F.size(a) + F.size(b) - shared), F.lit(1.0))
 
 
 def winnowed(data: np.ndarray, bounds: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,13 +81,3 @@ def winnowed(data: np.ndarray, bounds: np.ndarray, length: int, window: int) ->
     fresh = np.append(True, (chosen[1:] != chosen[:-1]) | (of[1:] != of[:-1]))
     chosen, of = chosen[fresh], of[fresh]
     return np.bincount(of, minlength=len(sizes)), chosen & ~LOW | LOW - (chosen & LOW)
-
-
-def _hashes(prints: pa.Array) -> np.ndarray:
-    """Row and hash of all distinct prints of a batch, as one number each."""
-    prints = prints.fill_null("").cast(pa.large_binary())
-    ends = np.frombuffer(prints.buffers()[1], np.int64)[prints.offset:prints.offset + len(prints) + 1]
-    digits = (prints.buffers()[2] or pa.py_buffer(b"")).to_pybytes()[ends[0]:ends[-1]]
-    values = np.frombuffer(bytes.fromhex(digits.decode()), ">u8").astype(np.uint64)
-    row = np.repeat(np.arange(len(prints), dtype=np.uint64), np.diff(ends) // DIGITS)
-    return np.unique(row << np.uint64(32) | values >> np.uint64(32))

@@ -9,6 +9,7 @@ from tidewater.llm.decontamination import find_benchmark
 from tidewater.llm.jaccard_join import jaccard_components
 from tidewater.llm.near_vectors import near_vectors
 from tidewater.llm.packing import pack_documents
+from tidewater.llm.ranked_search import ranked_search
 from tidewater.llm.repeated_strings import remove_repeated_strings
 from tidewater.llm.repeated_windows import remove_repeated_windows
 from tidewater.llm.sharding import shard_documents
@@ -91,3 +92,8 @@ def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [count(number, kind) for number, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.written(F.col("base_spans")), 256).alias("base_sha256"),
                         personal_data.written(F.col("spans")).alias("spans"))
+
+
+def benchmark_searched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best."""
+    return ranked_search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), top=10)

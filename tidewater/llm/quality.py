@@ -166,18 +166,18 @@ def score(docs: DataFrame, model: Model, text_column: str = "text", name: str =
 
     Only the text counts. A null text scores as an empty one. Nothing is shuffled.
     """
-    kept = docs.select(*(c for c in docs.columns if c != name))
-    out = kept.withColumn(name, F.lit(0.0))
-    return kept.mapInArrow(partial(_scored, model=docs.sparkSession.sparkContext.broadcast(model), text=kept.columns.index(text_column), name=name), out.schema)
-
-
-def _scored(batches: Iterable[pa.RecordBatch], model, text: int, name: str) -> Iterator[pa.RecordBatch]:
-    own = model.value
-    for batch in batches:
-        narrow = pa.RecordBatch.from_arrays([pa.array(np.zeros(batch.num_rows, np.int64)), batch.column(text)], ["id", "text"])
-        values = [_signals(statistics(c), own) @ own.weights for c in chunks([narrow])]
-        value = np.concatenate(values) if values else np.zeros(0)
-        # A trace of the raw value keeps the order within a level of the curve.
-        trace = 1e-6 * (np.clip(value, 0, 1) - 0.5) if own.weights.any() else 0
-        result = np.clip(np.interp(value, *own.curve) + trace, 0, 1)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(result)], [*batch.schema.names, name])
+    own = docs.sparkSession.sparkContext.broadcast(model)
+
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array(_scored(texts, own.value))
+
+    return docs.select(*(c for c in docs.columns if c != name), F.arrow_udf(scored, "double")(F.col(text_column)).alias(name))
+
+
+def _scored(texts: pa.Array, model: Model) -> np.ndarray:
+    narrow = pa.RecordBatch.from_arrays([pa.array(np.zeros(len(texts), np.int64)), texts], ["id", "text"])
+    values = [_signals(statistics(c), model) @ model.weights for c in chunks([narrow])]
+    value = np.concatenate(values) if values else np.zeros(0)
+    # A trace of the raw value keeps the order within a level of the curve.
+    trace = 1e-6 * (np.clip(value, 0, 1) - 0.5) if model.weights.any() else 0
+    return np.clip(np.interp(value, *model.curve) + trace, 0, 1)

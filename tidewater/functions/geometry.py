@@ -267,6 +267,45 @@ def edge_distance_sql(parts: str, px: str, py: str) -> str:
             f"transform({_edges('_r')}, _i -> {seg}))))")
 
 
+def edges_sql(parts: str) -> str:
+    """SQL: all edges of all rings as structs x0, y0, x1, y1; a point is an edge of no length."""
+    return (f"flatten(transform(flatten({parts}), _r -> transform(sequence(0, greatest(size(_r) - 2, 0)), _i -> "
+            f"named_struct('x0', _r[_i][0], 'y0', _r[_i][1], 'x1', _r[least(_i + 1, size(_r) - 1)][0], "
+            f"'y1', _r[least(_i + 1, size(_r) - 1)][1]))))")
+
+
+def edges(g: str) -> Column:
+    """The edges of the geometry column ``g``."""
+    return F.expr(edges_sql(f"{g}.parts"))
+
+
+def segment_distance_sql(a: str, b: str) -> str:
+    """SQL: least planar distance between two edges given as structs x0, y0, x1, y1; 0 where they cross."""
+    def side(s: str, px: str, py: str) -> str:
+        return f"signum(({s}.x1 - {s}.x0) * ({py} - {s}.y0) - ({s}.y1 - {s}.y0) * ({px} - {s}.x0))"
+
+    def away(s: str, px: str, py: str) -> str:
+        dx, dy = f"({s}.x1 - {s}.x0)", f"({s}.y1 - {s}.y0)"
+        t = (f"IF({dx} = 0 AND {dy} = 0, 0D, least(1D, greatest(0D, coalesce(try_divide("
+             f"({px} - {s}.x0) * {dx} + ({py} - {s}.y0) * {dy}, {dx} * {dx} + {dy} * {dy}), 0D))))")
+        return f"hypot({px} - ({s}.x0 + {t} * {dx}), {py} - ({s}.y0 + {t} * {dy}))"
+
+    cross = (f"{side(a, f'{b}.x0', f'{b}.y0')} * {side(a, f'{b}.x1', f'{b}.y1')} < 0 AND "
+             f"{side(b, f'{a}.x0', f'{a}.y0')} * {side(b, f'{a}.x1', f'{a}.y1')} < 0")
+    return (f"IF({cross}, 0D, least({away(a, f'{b}.x0', f'{b}.y0')}, {away(a, f'{b}.x1', f'{b}.y1')}, "
+            f"{away(b, f'{a}.x0', f'{a}.y0')}, {away(b, f'{a}.x1', f'{a}.y1')}))")
+
+
+def distance_sql(g: str, h: str) -> str:
+    """SQL: least planar distance between two geometries of any kind, 0 where one lies in the other."""
+    def inside(area: str, other: str, part: str) -> str:
+        return (f"({area}.kind IN ('Polygon', 'MultiPolygon') AND exists({other}.parts, {part} -> "
+                f"{contains_sql(f'{area}.parts', f'{part}[0][0][0]', f'{part}[0][0][1]')}))")
+
+    return (f"IF({inside(g, h, '_u')} OR {inside(h, g, '_v')}, 0D, array_min(transform({edges_sql(f'{g}.parts')}, _s -> "
+            f"array_min(transform({edges_sql(f'{h}.parts')}, _t -> {segment_distance_sql('_s', '_t')})))))")
+
+
 def contains(parts: Column | str, px: Column | str, py: Column | str) -> Column:
     """Column form of :func:`contains_sql` for named columns."""
     return F.expr(contains_sql(_name(parts), _name(px), _name(py)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import geometry as geo
 from tidewater.functions.projection import reproject_xy
 from tidewater.operators import spatial as sp
+from tidewater.operators.proximity import point_sites, shapes_within
 from tidewater.operators.raster import constant_colour, rasterize, render_tiles
 from tidewater.plans.tables import table
 from tidewater.session import materialize, run_folder
@@ -128,6 +129,30 @@ def hazard_buffer_within(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("x").alias("point_lng"), F.col("y").alias("point_lat"))
 
 
+def road_hazard_exposure(spark: SparkSession, tables_dir: str, distance: float = 0.05) -> DataFrame:
+    """The hazard points and slope zones at most ``distance`` degrees from each road, with their distance."""
+    f = valid_features(spark, tables_dir)
+    roads = f.where(F.col("layer") == "road").select(F.col("feature_id").alias("road_id"), "geometry")
+    hazards = f.where(F.col("layer").isin("hazard_point", "slope_zone")).withColumnRenamed("feature_id", "hazard_id")
+    return shapes_within(roads, hazards, distance, "road_id", "hazard_id") \
+        .join(hazards.select("hazard_id", "hazard_kind", "threat_people"), "hazard_id") \
+        .select("road_id", "hazard_id", "distance", "hazard_kind", "threat_people")
+
+
+def hazard_site_clusters(spark: SparkSession, tables_dir: str, distance: float = 0.03, out: str | None = None) -> DataFrame:
+    """Sites of hazard points at most ``distance`` degrees from one another, with the people they threaten.
+
+    Which point belongs to which site is written as Parquet under ``out``.
+    """
+    out = out or run_folder(spark, "hazard_site_clusters")
+    points = point_features(spark, tables_dir).where(F.col("layer") == "hazard_point")
+    sites = materialize(point_sites(points, distance, "feature_id").withColumnRenamed("site", "site_id"))
+    write_parquet(sites, out)
+    return points.join(sites, "feature_id").groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("points"), F.coalesce(F.sum("threat_people"), F.lit(0)).cast("long").alias("people"),
+        F.min("x").alias("xmin"), F.min("y").alias("ymin"), F.max("x").alias("xmax"), F.max("y").alias("ymax"))
+
+
 def hazard_map_render(spark: SparkSession, tables_dir: str, width: int = 256, height: int = 256,
                       out: str | None = None) -> DataFrame:
     """Hazard buffers drawn on a raster over their joint extent, in red, with tiles written."""

@@ -306,6 +306,29 @@ def distance_sql(g: str, h: str) -> str:
             f"array_min(transform({edges_sql(f'{h}.parts')}, _t -> {segment_distance_sql('_s', '_t')})))))")
 
 
+def hull_sql(points: str) -> str:
+    """SQL: the convex hull of an array of vertices as a Point, LineString or Polygon, without corners on straight edges.
+
+    Each half of the outline goes through the sorted points; a point first cuts off all corners that
+    it makes superfluous (Andrew, 1979).
+    """
+    turn = "(h[k - 1][0] - h[k - 2][0]) * (p[1] - h[k - 2][1]) - (h[k - 1][1] - h[k - 2][1]) * (p[0] - h[k - 2][0])"
+    stay = f"IF(size(h) < 2, size(h), coalesce(array_max(filter(sequence(2, size(h)), k -> {turn} > 0)), 1))"
+
+    def half(order: str) -> str:
+        found = f"aggregate({order}, slice(o, 1, 0), (h, p) -> concat(slice(h, 1, {stay}), array(p)))"
+        return f"transform(array({found}), h -> slice(h, 1, greatest(size(h) - 1, 0)))[0]"
+
+    corners = f"transform(array(array_sort(array_distinct({points}))), o -> IF(size(o) < 2, o, concat({half('o')}, {half('reverse(o)')})))"
+    return (f"transform({corners}, c -> named_struct('kind', IF(size(c) > 2, 'Polygon', IF(size(c) = 2, 'LineString', 'Point')), "
+            f"'parts', array(array(IF(size(c) > 2, concat(c, slice(c, 1, 1)), c)))))[0]")
+
+
+def convex_hull(g: str) -> Column:
+    """The convex hull of the geometry column ``g`` as a geometry."""
+    return F.expr(hull_sql(f"flatten(flatten({g}.parts))"))
+
+
 def contains(parts: Column | str, px: Column | str, py: Column | str) -> Column:
     """Column form of :func:`contains_sql` for named columns."""
     return F.expr(contains_sql(_name(parts), _name(px), _name(py)))
@@ -337,3 +360,17 @@ def winding_inside(ring: list[tuple[float, float]], px: Column, py: Column) -> C
     xs, ys = [x for x, _ in ring], [y for _, y in ring]
     in_box = (px >= min(xs)) & (px <= max(xs)) & (py >= min(ys)) & (py <= max(ys))
     return in_box & (total != 0)
+
+
+def length(g: str) -> Column:
+    """The planar length of all lines and rings of the geometry column ``g``; 0 for points."""
+    return F.expr(f"aggregate({edges_sql(f'{g}.parts')}, 0D, (total, e) -> total + hypot(e.x1 - e.x0, e.y1 - e.y0))")
+
+
+def area(g: str) -> Column:
+    """The planar area of the polygons of the geometry column ``g`` without their holes; 0 for other kinds."""
+    # Coordinates relative to the ring's first vertex keep large offsets out of the products.
+    ring = ("abs(aggregate(sequence(0, greatest(size(r) - 2, 0)), 0D, (total, i) -> total + (r[i][0] - r[0][0]) * (r[least(i + 1, size(r) - 1)][1] - r[0][1])"
+            " - (r[least(i + 1, size(r) - 1)][0] - r[0][0]) * (r[i][1] - r[0][1]))) / 2")
+    return F.expr(f"IF({g}.kind IN ('Polygon', 'MultiPolygon'), aggregate({g}.parts, 0D, (sum, p) -> sum + "
+                  f"aggregate(transform(p, (r, k) -> IF(k = 0, 1, -1) * {ring}), 0D, (part, a) -> part + a)), 0D)")

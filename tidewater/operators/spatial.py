@@ -13,11 +13,13 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import geometry as geo
+from tidewater.functions.exact import is_convex, lies_within
 from tidewater.operators.joins import bounded_broadcast
 
 MAX_CELLS_PER_SHAPE = 4096
@@ -208,3 +210,39 @@ def convex_hull_summary(verts: Column) -> Column:
         return pd.DataFrame({"kind": kinds, "corners": pd.Series(corners, dtype="int32"), "area": areas})
 
     return hull(verts)
+
+
+def shapes_in_areas(shapes: DataFrame, areas: DataFrame, shape_id: str, area_id: str, geom: str = "geometry") -> DataFrame:
+    """Every (shape, area) pair where the shape, of any kind, lies wholly within the polygons of the area.
+
+    Judged on the decimals as written; see :func:`tidewater.functions.exact.lies_within`. Only
+    areas around a shape's first vertex whose box holds the shape's box are tested. Null geometries
+    match nothing. Ids should be unique within each side.
+    """
+    def within(kinds: pa.Array, parts: pa.Array, polygons: pa.Array) -> pa.Array:
+        return pa.array([lies_within(*row) for row in zip(kinds.to_pylist(), parts.to_pylist(), polygons.to_pylist())], pa.bool_())
+
+    placed = shapes.where(F.col(geom).isNotNull()).select(
+        F.col(shape_id), F.col(geom).alias("_shape"), geo.envelope(geom).alias("_box"), F.expr(f"{geom}.parts[0][0][0][0]").alias("x"), F.expr(f"{geom}.parts[0][0][0][1]").alias("y"))
+    near = points_in_polygons(placed, areas.select(area_id, F.col(geom).alias("_area"), F.col(geom)["parts"].alias("_polygons"), geo.envelope(geom).alias("_outer")), shape_id, area_id,
+                              geom="_area", keep_point=("_shape", "_box"), keep_shape=("_polygons", "_outer"), predicate=lambda parts, x, y: "true")
+    held = near.where("_box.xmin >= _outer.xmin AND _box.xmax <= _outer.xmax AND _box.ymin >= _outer.ymin AND _box.ymax <= _outer.ymax")
+    return held.where(F.arrow_udf(within, "boolean")(F.col("_shape.kind"), F.col("_shape.parts"), F.col("_polygons"))).select(shape_id, area_id)
+
+
+def with_convexity(df: DataFrame, geom: str = "geometry", out: str = "convex") -> DataFrame:
+    """Add whether each shape equals its convex hull, judged on the decimals as written."""
+    def convex(kinds: pa.Array, parts: pa.Array) -> pa.Array:
+        return pa.array([is_convex(*row) if row[0] else None for row in zip(kinds.to_pylist(), parts.to_pylist())], pa.bool_())
+
+    return df.withColumn(out, F.arrow_udf(convex, "boolean")(F.col(geom)["kind"], F.col(geom)["parts"]))
+
+
+def convex_buffer(g: str, radius: float, segments: int = 64) -> Column:
+    """All places within ``radius`` of the convex shapes in column ``g``, as Polygons; corners are rounded by ``segments`` a full circle.
+
+    A buffer never reaches further than the radius. For other shapes it is the buffer of the hull.
+    """
+    steps = ", ".join(f"array({radius * math.cos(2 * math.pi * k / segments)!r}D, {radius * math.sin(2 * math.pi * k / segments)!r}D)" for k in range(segments))
+    around = f"flatten(transform(flatten(flatten({g}.parts)), v -> transform(array({steps}), s -> array(v[0] + s[0], v[1] + s[1]))))"
+    return F.expr(geo.hull_sql(around))

@@ -12,10 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.functions.geometry import contains_sql, covers_sql, edge_distance_sql
+from tidewater.functions.geometry import contains_sql, distance_sql, hull_sql
 
 GEOM = "STRUCT<kind: STRING, parts: ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>>"
 
+#: The corners of a geometry's bounding rectangle, which may be a line or a point.
+_CORNERS = ("flatten(transform(array(array_min(transform(flatten(flatten(g.parts)), v -> v[0])), array_max(transform(flatten(flatten(g.parts)), v -> v[0]))), x -> "
+            "array(array(x, array_min(transform(flatten(flatten(g.parts)), v -> v[1]))), array(x, array_max(transform(flatten(flatten(g.parts)), v -> v[1]))))))")
+
 FUNCTIONS = {
     "st_kind": (f"g {GEOM}", "STRING", "g.kind"),
     "st_x": (f"g {GEOM}", "DOUBLE", "g.parts[0][0][0][0]"),
@@ -26,8 +30,10 @@ FUNCTIONS = {
     "st_ymin": (f"g {GEOM}", "DOUBLE", "array_min(transform(flatten(flatten(g.parts)), v -> v[1]))"),
     "st_ymax": (f"g {GEOM}", "DOUBLE", "array_max(transform(flatten(flatten(g.parts)), v -> v[1]))"),
     "st_contains": (f"g {GEOM}, px DOUBLE, py DOUBLE", "BOOLEAN", contains_sql("g.parts", "px", "py")),
-    "st_distance": (f"g {GEOM}, px DOUBLE, py DOUBLE", "DOUBLE",
-                    f"IF({covers_sql('g.parts', 'px', 'py')}, 0D, {edge_distance_sql('g.parts', 'px', 'py')})"),
+    "st_point": ("x DOUBLE, y DOUBLE", GEOM, "IF(x IS NULL OR y IS NULL, NULL, named_struct('kind', 'Point', 'parts', array(array(array(array(x, y))))))"),
+    "st_distance": (f"g {GEOM}, h {GEOM}", "DOUBLE", distance_sql("g", "h")),
+    "st_convexhull": (f"g {GEOM}", GEOM, f"IF(g IS NULL, NULL, {hull_sql('flatten(flatten(g.parts))')})"),
+    "st_envelope": (f"g {GEOM}", GEOM, f"IF(g IS NULL, NULL, {hull_sql(_CORNERS)})"),
 }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import geometry as geo
-from tidewater.functions.projection import reproject_xy
+from tidewater.functions.projection import reproject_geometry, reproject_xy
 from tidewater.operators import spatial as sp
 from tidewater.operators.proximity import point_sites, shapes_within
 from tidewater.operators.raster import constant_colour, rasterize, render_tiles
@@ -153,6 +153,44 @@ def hazard_site_clusters(spark: SparkSession, tables_dir: str, distance: float =
         F.min("x").alias("xmin"), F.min("y").alias("ymin"), F.max("x").alias("xmax"), F.max("y").alias("ymax"))
 
 
+def features_within_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every surveyed feature of any kind with each security area that it lies wholly within."""
+    f = valid_features(spark, tables_dir)
+    areas = materialize(geo.with_geojson_geometry(table(spark, tables_dir, "security_areas"), "area", "geometry")
+                        .where(F.col("geometry").isNotNull()).select(F.col("id").alias("area_id"), "geometry"))
+    return sp.shapes_in_areas(f, areas, "feature_id", "area_id").join(f.select("feature_id", "layer"), "feature_id") \
+        .select("feature_id", "area_id", "layer")
+
+
+def convex_feature_buffers(spark: SparkSession, tables_dir: str, radius: float = 0.1, strict: bool = False, out: str | None = None,
+                           view: str = "convex_buffers") -> DataFrame:
+    """The convex features with the area of their buffer of ``radius`` degrees.
+
+    The buffers themselves are kept as ``view``. Other features go to ``out``/quarantine, or fail
+    the job if ``strict``.
+    """
+    tested = materialize(sp.with_convexity(valid_features(spark, tables_dir)))
+    others = tested.where("NOT convex").drop("convex")
+    if strict and (first := others.select("feature_id").first()):
+        raise ValueError(f"feature {first[0]} is not convex")
+    write_parquet(others, f"{out or run_folder(spark, 'convex_feature_buffers')}/quarantine")
+    buffers = materialize(tested.where("convex").select("feature_id", sp.convex_buffer("geometry", radius).alias("geometry")))
+    buffers.createOrReplaceTempView(view)
+    return buffers.select("feature_id", geo.area("geometry").alias("area"))
+
+
+def county_metric_inventory(spark: SparkSession, tables_dir: str, epsg: int = 32650, view: str = "metric_features") -> DataFrame:
+    """Length and area of the lines and polygons of each county and layer, measured in metres.
+
+    The reprojected features are kept as ``view``.
+    """
+    shapes = valid_features(spark, tables_dir).where(~F.col("geometry.kind").isin("Point", "MultiPoint"))
+    metric = materialize(shapes.withColumn("geometry", reproject_geometry("geometry", 4326, epsg)))
+    metric.createOrReplaceTempView(view)
+    return metric.groupBy("county", "layer").agg(F.count(F.lit(1)).alias("features"), F.sum(geo.length("geometry")).alias("length_m"),
+                                                 F.sum(geo.area("geometry")).alias("area_m2"))
+
+
 def hazard_map_render(spark: SparkSession, tables_dir: str, width: int = 256, height: int = 256,
                       out: str | None = None) -> DataFrame:
     """Hazard buffers drawn on a raster over their joint extent, in red, with tiles written."""
@@ -214,6 +252,20 @@ def spatial_sql_query(spark: SparkSession, tables_dir: str, sql: str = FEATURE_S
     return spatial_sql(spark, sql, view=view)
 
 
+POSITION_AUDIT = """
+SELECT feature_id, st_distance(geometry, position) AS distance,
+       st_distance(st_convexhull(geometry), position) AS hull_distance,
+       st_distance(st_envelope(geometry), position) AS envelope_distance
+FROM (SELECT feature_id, geometry, st_point(lng, lat) AS position FROM features
+      WHERE abs(lng) < double('Infinity') AND abs(lat) < double('Infinity'))
+"""
+
+
+def feature_position_audit(spark: SparkSession, tables_dir: str, sql: str = POSITION_AUDIT, view: str = "position_audit") -> DataFrame:
+    """How far each feature's recorded position lies from its shape, its hull and its bounding rectangle."""
+    return spatial_sql_query(spark, tables_dir, sql, view)
+
+
 _WKT_NUMBERS = """
 SELECT feature_id, wkt, layer,
        list_transform(regexp_extract_all(wkt, '[-+]?(?:\\d+\\.?\\d*|\\.\\d+)(?:[eE][-+]?\\d+)?'),

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck
-from tidewater.plans import flows, readings, streams
-from tidewater.plans.messages import FLOW_KEY
+from tidewater.plans import areas, flows, readings, streams
+from tidewater.plans.messages import FLOW_KEY, station_events
 from tidewater.plans.tables import table
 from tidewater.sources.topics import replay, stage_replay
 
@@ -26,6 +26,14 @@ def test_flow_rollup_stream_laws(spark, tables_dir):
     assert _sums(per_batch) == _sums(flows.flow_rollup_batch(spark, tables_dir))
 
 
+def _forget_last_commit(checkpoint: str) -> None:
+    commits = f"{checkpoint}/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+
+
 def test_upsert_survives_restart_and_replayed_batch(spark, tables_dir, scratch):
     msgs = table(spark, tables_dir, "topic_messages")
     cut = msgs.agg(F.percentile_approx(F.unix_micros("arrived_at"), 0.5)).first()[0]
@@ -36,10 +44,7 @@ def test_upsert_survives_restart_and_replayed_batch(spark, tables_dir, scratch):
     streams.flow_upserts(replay(spark, src, schema=msgs.schema), out, cp).awaitTermination()
     # Forget the last commit, as after a crash between the write and the commit:
     # the restart processes that batch again and must not add it twice.
-    commits = sorted(int(n) for n in os.listdir(f"{cp}/commits") if n.isdigit())
-    os.remove(f"{cp}/commits/{commits[-1]}")
-    if os.path.exists(f"{cp}/commits/.{commits[-1]}.crc"):
-        os.remove(f"{cp}/commits/.{commits[-1]}.crc")
+    _forget_last_commit(cp)
     stage_replay(spark, late, src, 3, append=True)
     streams.flow_upserts(replay(spark, src, schema=msgs.schema), out, cp).awaitTermination()
     from tidewater.streaming.batches import read_version
@@ -72,3 +77,30 @@ def test_archive_and_subscriptions(spark, tables_dir):
                                       "WHERE topic IN ('net.flow', 'station.alarm')"))
     sel = streams.topic_select(spark, tables_dir)
     assert_same(sel, duck(tables_dir, "SELECT value FROM topic_messages WHERE topic = 'ops.kv'"))
+
+
+def _alarm_feed(spark, tables_dir):
+    """The feed worked out in one batch, from the stations' own tags."""
+    nodes = table(spark, tables_dir, "station_nodes").where("array_contains(labels, 'BASE_STATION_LOGIC')")
+    first = nodes.groupBy("sys_moid").agg(F.min("node_id").alias("node_id"))
+    named = nodes.join(first, ["sys_moid", "node_id"]).select("node_id", F.col("sys_moid").alias("bid"), F.col("attr_itemname").alias("station_name"), F.col("attr_region").alias("region"))
+    tags = areas.station_geofence_tagging(spark, tables_dir).select("node_id", "area_ids")
+    return station_events(spark, tables_dir).join(named.join(tags, "node_id").drop("node_id"), "bid", "left")
+
+
+def test_alarm_feed_holds_each_event_once(spark, tables_dir, scratch):
+    """Also when the process dies between sending a batch and noting it, and restarts."""
+    def lookup(session):
+        return table(session, tables_dir, "station_nodes"), areas.valid_areas(session, tables_dir).withColumnRenamed("id", "area_id")
+
+    msgs = table(spark, tables_dir, "topic_messages")
+    src, out, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    stage_replay(spark, msgs, src, 3)
+    streams.alarm_feed_batches(replay(spark, src, schema=msgs.schema), lookup, out, cp).awaitTermination()
+    _forget_last_commit(cp)
+    streams.alarm_feed_batches(replay(spark, src, schema=msgs.schema), lookup, out, cp).awaitTermination()
+    got = spark.read.parquet(f"{out}/alarm.feed").select(F.from_json("value", streams.ALARM_FEED).alias("m")).select("m.*")
+    want = _alarm_feed(spark, tables_dir).select(got.columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    assert got.where("area_ids != ''").count() > 0 and got.where("area_ids is null").count() > 0

@@ -13,6 +13,14 @@ def read_parquet(spark: SparkSession, path: str, view: str | None = None) -> Dat
     return df
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job wrote under ``path``, or no rows of that schema if it had nothing to write."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """The rows with a number of their own, from their file and their place in it.
 

@@ -16,10 +16,10 @@ ALPHA_TOP = -16777216  # 0xFF000000 as a signed 32-bit integer
 
 
 def shared_extent(shapes: DataFrame, geom: str = "geometry") -> tuple[float, float, float, float]:
-    """(xmin, ymin, xmax, ymax) over all vertices of all shapes."""
+    """(xmin, ymin, xmax, ymax) over all vertices of all shapes; a unit square if there are none."""
     e = shapes.select(geo.envelope(geom).alias("e")).agg(
         F.min("e.xmin"), F.min("e.ymin"), F.max("e.xmax"), F.max("e.ymax")).first()
-    return tuple(float(v) for v in e)
+    return (0.0, 0.0, 1.0, 1.0) if e[0] is None else tuple(float(v) for v in e)
 
 
 def rasterize(shapes: DataFrame, shape_id: str, extent: tuple[float, float, float, float],

@@ -14,6 +14,7 @@ from tidewater.plans.stations import logical_points, nodes
 from tidewater.plans.tables import table
 from tidewater.session import materialize, run_folder
 from tidewater.sinks.files import read_exact, with_exact, write_parquet
+from tidewater.sources.files import read_written
 
 
 def areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +169,7 @@ def raster_tiles(spark: SparkSession, tables_dir: str, out: str | None = None) -
     out = out or run_folder(spark, "raster_tiles")
     tiles = render_tiles(pixel_colorize(spark, tables_dir))
     write_parquet(tiles, out, materialize=True)
-    return spark.read.parquet(out)
+    return read_written(spark, out, tiles.schema)
 
 
 def security_areas_partitioned_copy(spark: SparkSession, tables_dir: str, source: DataFrame | None = None,
@@ -181,8 +182,9 @@ def security_areas_partitioned_copy(spark: SparkSession, tables_dir: str, source
     """
     out = out or run_folder(spark, "security_areas_partitioned_copy")
     src = source if source is not None else table(spark, tables_dir, "security_areas")
-    write_parquet(with_exact(src, "name"), out, mode=mode, num_partitions=num_partitions, partition_by=("name",))
-    return read_exact(spark.read.parquet(out), "name").select("id", "name", "region", "area")
+    rows = with_exact(src, "name")
+    write_parquet(rows, out, mode=mode, num_partitions=num_partitions, partition_by=("name",))
+    return read_exact(read_written(spark, out, rows.schema), "name").select("id", "name", "region", "area")
 
 
 # For the default ring the half-open non-zero winding rule reduces to this box test.

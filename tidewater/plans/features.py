@@ -11,7 +11,7 @@ from tidewater.functions import geometry as geo
 from tidewater.functions.projection import reproject_geometry, reproject_xy
 from tidewater.operators import spatial as sp
 from tidewater.operators.proximity import point_sites, shapes_within
-from tidewater.operators.raster import constant_colour, rasterize, render_tiles
+from tidewater.operators.raster import constant_colour, rasterize, render_tiles, shared_extent
 from tidewater.plans.tables import table
 from tidewater.session import materialize, run_folder
 from tidewater.sinks.files import write_parquet, write_text
@@ -195,9 +195,7 @@ def hazard_map_render(spark: SparkSession, tables_dir: str, width: int = 256, he
                       out: str | None = None) -> DataFrame:
     """Hazard buffers drawn on a raster over their joint extent, in red, with tiles written."""
     buffers = hazard_buffers(spark, tables_dir)
-    e = buffers.select(geo.envelope("geometry").alias("e")).agg(
-        F.min("e.xmin"), F.min("e.ymin"), F.max("e.xmax"), F.max("e.ymax")).first()
-    pixels = rasterize(buffers, "buffer_id", tuple(float(v) for v in e), width, height)
+    pixels = rasterize(buffers, "buffer_id", shared_extent(buffers), width, height)
     coloured = constant_colour(pixels, RED).cache()
     out = out or run_folder(spark, "hazard_map_render")
     write_parquet(render_tiles(coloured), f"{out}/tiles")

@@ -13,6 +13,7 @@ from tidewater.operators.records import rows_to_json, rows_to_lines
 from tidewater.plans.stations import LOGICAL, nodes
 from tidewater.plans.tables import table
 from tidewater.session import run_folder
+from tidewater.sources.files import read_written
 from tidewater.sinks.catalog import insert_into, new_table_name, recover_partitions
 from tidewater.sinks.files import read_exact, with_exact, write_parquet
 from tidewater.sources.jdbc import in_window, window_bounds
@@ -154,8 +155,8 @@ def readings_time_slice_extract(spark: SparkSession, tables_dir: str, start: str
         .select(*READING_COLUMNS, F.to_date("d").alias("day"))
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({ddl}) USING parquet PARTITIONED BY (day) LOCATION '{out}'")
-    write_parquet(rows, out, mode="append", partition_by=("day",))
-    recover_partitions(spark, table_name)
+    if write_parquet(rows, out, mode="append", partition_by=("day",)):
+        recover_partitions(spark, table_name)
     return spark.table(table_name).select(*READING_COLUMNS, "day")
 
 
@@ -174,9 +175,9 @@ def readings_partitioned_write(spark: SparkSession, tables_dir: str, out: str |
                                num_partitions: int = 8, mode: str = "append") -> DataFrame:
     """Write the readings as Parquet partitioned by kpi in ``num_partitions`` write tasks."""
     out = out or run_folder(spark, "readings_partitioned_write")
-    write_parquet(with_exact(readings(spark, tables_dir), "kpi"), out, mode=mode, num_partitions=num_partitions,
-                  partition_by=("kpi",))
-    return read_exact(spark.read.parquet(out), "kpi").select(*READING_COLUMNS)
+    rows = with_exact(readings(spark, tables_dir), "kpi")
+    write_parquet(rows, out, mode=mode, num_partitions=num_partitions, partition_by=("kpi",))
+    return read_exact(read_written(spark, out, rows.schema), "kpi").select(*READING_COLUMNS)
 
 
 def readings_partition_repair(spark: SparkSession, tables_dir: str, table_name: str | None = None) -> DataFrame:
@@ -187,11 +188,12 @@ def readings_partition_repair(spark: SparkSession, tables_dir: str, table_name:
     table_name = table_name or new_table_name("readings_by_kpi")
     out = run_folder(spark, "readings_partition_repair")
     src = readings(spark, tables_dir)
-    write_parquet(src, out, partition_by=("kpi",))
+    written = write_parquet(src, out, partition_by=("kpi",))
     cols = [f for f in src.schema.fields if f.name != "kpi"] + [src.schema["kpi"]]
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cols)
     spark.sql(f"CREATE TABLE {table_name} ({ddl}) USING parquet PARTITIONED BY (kpi) LOCATION '{out}'")
-    recover_partitions(spark, table_name)
+    if written:
+        recover_partitions(spark, table_name)
     return spark.table(table_name).groupBy("kpi").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -22,7 +22,7 @@ def kv_lines_to_maps(spark: SparkSession, tables_dir: str, out: str | None = Non
 def maps_to_columns(spark: SparkSession, tables_dir: str, view: str = "kv_records") -> DataFrame:
     """The key0/key1 records with one text column per map key and key1 as a number."""
     maps = kv_lines_to_maps(spark, tables_dir)
-    keys = map_keys_of(maps)
+    keys = sorted({"key0", "key1", *map_keys_of(maps)})
     out = maps_to_rows(maps, keys, keep=("partition", "msg_offset"))
     whole = F.when(F.trim("key1").rlike(r"^[-+]?\d+$"), F.trim("key1").try_cast("bigint"))
     out = out.withColumn("key1_num", whole)

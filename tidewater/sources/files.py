@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 
 def read_parquet(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
@@ -13,7 +14,7 @@ def read_parquet(spark: SparkSession, path: str, view: str | None = None) -> Dat
     return df
 
 
-def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """What a job wrote under ``path``, or no rows of that schema if it had nothing to write."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tidewater.functions import geometry as geo
 from tidewater.functions.projection import reproject_geometry, reproject_xy
 from tidewater.operators import spatial as sp
+from tidewater.operators.map_tiles import draw_tiles
 from tidewater.operators.proximity import point_sites, shapes_within
 from tidewater.operators.raster import constant_colour, rasterize, render_tiles, shared_extent
 from tidewater.plans.tables import table
 from tidewater.session import materialize, run_folder
 from tidewater.sinks.files import write_parquet, write_text
+from tidewater.sinks.images import with_png, write_images
 
 RED = -65536  # opaque red as a signed 32-bit ARGB value
 
@@ -198,10 +200,23 @@ def hazard_map_render(spark: SparkSession, tables_dir: str, width: int = 256, he
     pixels = rasterize(buffers, "buffer_id", shared_extent(buffers), width, height)
     coloured = constant_colour(pixels, RED).cache()
     out = out or run_folder(spark, "hazard_map_render")
-    write_parquet(render_tiles(coloured), f"{out}/tiles")
+    file = F.expr("concat_ws('/', tile_x, tile_y) || '.png'").alias("file")
+    write_images(with_png(render_tiles(coloured)).select(file, "image"), f"{out}/tiles", "file")
     return coloured.select("px", "py", "weight", "argb")
 
 
+def feature_map_tiles(spark: SparkSession, tables_dir: str, zooms: range = range(9), out: str | None = None) -> DataFrame:
+    """The surveyed features as picture tiles of a web map, also written as ``out``/zoom/tile_x/tile_y.png.
+
+    Features with a vertex outside Web Mercator's range are left out.
+    """
+    shapes = valid_features(spark, tables_dir).select(reproject_geometry("geometry", 4326, 3857).alias("geometry"))
+    tiles = materialize(draw_tiles(shapes, zooms))
+    file = F.expr("concat_ws('/', zoom, tile_x, tile_y) || '.png'").alias("file")
+    write_images(tiles.select(file, "image"), out or run_folder(spark, "feature_map_tiles"), "file")
+    return tiles
+
+
 def geojson_features(df: DataFrame, id_col: str = "feature_id", geom: str = "geometry",
                      skip: tuple[str, ...] = ("wkt",)) -> DataFrame:
     """One GeoJSON Feature line per row: the geometry plus every other column as a property."""

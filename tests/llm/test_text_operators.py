@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -17,7 +18,8 @@ from tidewater.llm.repeated_strings import remove_repeated_strings
 from tidewater.llm.repeated_windows import remove_repeated_windows
 from tidewater.llm.sharding import shard_documents
 from tidewater.llm.token_files import EliasFano, read_token_files, write_token_files
-from tidewater.llm.tokens import tokenizer_text
+from tidewater.llm.texts import chunks
+from tidewater.llm.tokens import Encoder, tokenizer_text
 
 COLUMNS = "doc_id long, text string, n_words long, hits string, id string"
 
@@ -139,8 +141,26 @@ def test_sharding(docs, texts, nothing):
 @pytest.mark.parametrize("values", [[0], [5], [1, 1, 1], [0, 3, 3, 90, 4000, 4001], list(range(0, 90_000, 7))])
 def test_elias_fano(values):
     code = EliasFano.from_bytes(EliasFano.of(np.array(values)).to_bytes())
-    assert code.all().tolist() == values
+    assert code.select(0, len(values)).tolist() == values
     assert [code[i] for i in range(0, len(values), 97)] == values[::97]
+    assert code.select(len(values) // 3, len(values) // 2).tolist() == values[len(values) // 3:][:len(values) // 2]
+    with pytest.raises(IndexError):
+        code[len(values)]
+
+
+@pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", "kept"), ("word_bpe_49k.json", "dropped")])
+def test_ids_equal_those_of_whole_texts(name, spaces):
+    """Texts made up of pieces that tokenizers treat specially, some cut across two documents."""
+    from tokenizers import Tokenizer
+    rng, source = random.Random(5), tokenizer_text(name)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|endof", "text|>", "<|ENDOFTEXT|>", " ", "\n", "a", "Word", "'s", "12", "|", "<", "é", "\u00a0", "!"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(5000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    own, plain = Encoder(source, spaces), Tokenizer.from_str(source)
+    found = [own.encode(c) for c in chunks([batch], 1000)]
+    want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert np.concatenate([n for _, n in found]).tolist() == [len(w) for w in want]
+    assert np.concatenate([ids for ids, _ in found]).tolist() == [i for w in want for i in w]
 
 
 def test_token_files_round_trip(spark, docs, texts, nothing, scratch):

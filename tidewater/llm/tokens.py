@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from typing import Literal
 
 import numpy as np
@@ -41,13 +42,14 @@ class Encoder:
 
     Texts are cut only where the tokenizer's own split always cuts, so the ids equal those of the
     whole text: between an ASCII letter and an ASCII sign, and at ASCII white space if it drops
-    spaces, else before a space next to an ASCII letter, digit or sign. Special tokens written in a text count as plain text.
+    spaces, else before a space next to an ASCII letter, digit or sign. An added token written in a text, such as one for the end of a text, gets its own id.
     """
 
     def __init__(self, text: str, spaces: Spaces):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(text)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
         self.spaces = spaces
         self.forget()
 
@@ -70,8 +72,23 @@ class Encoder:
             spaces = np.flatnonzero((chunk.data == 0x20) & (graph[:-2] | graph[2:]))
             starts = np.unique(np.concatenate([spaces, signs, filled]))
             ends = np.append(starts[1:], len(chunk.data))[:len(starts)]
+        starts, ends = self.with_added(chunk, starts, ends)
         return starts, ends, np.searchsorted(starts, chunk.bounds)
 
+    def with_added(self, chunk: Chunk, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same pieces, but with each added token as a piece of its own."""
+        text = chunk.data.tobytes()
+        if not self.added or not self.added.search(text):
+            return starts, ends
+        found = np.array([m.span() for a, b in zip(chunk.bounds, chunk.bounds[1:]) for m in self.added.finditer(text, a, b)], np.int64).reshape(-1, 2)
+        first, last = found.T
+        inner = ranges(first + 1, last - first - 1)
+        text_before = first[(first > 0) & (NOT_SPACE[chunk.data[first - 1]] | (self.spaces == "kept"))]
+        text_behind = last[last < len(chunk.data)]
+        text_behind = text_behind[NOT_SPACE[chunk.data[text_behind]] | (self.spaces == "kept")]
+        return (np.unique(np.concatenate([np.setdiff1d(starts, inner), first, text_behind])),
+                np.unique(np.concatenate([np.setdiff1d(ends, inner), last, text_before])))
+
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one document after the other, and each document's number of ids."""
         starts, ends, bounds = self.pieces(chunk)

@@ -52,3 +52,15 @@ def test_correlation_with_uneven_vectors(spark):
     assert abs(got[(0, 1)] - np.corrcoef(a, b)[0, 1]) < 1e-12
     c0, c2 = np.array([1.0, 2, 4]), np.array([5.0, 1, 3])
     assert abs(got[(2, 0)] - np.corrcoef(c0, c2)[0, 1]) < 1e-12
+
+
+def test_correlation_with_null_and_odd_entries(spark):
+    # Made-up vectors: component 0 has a null, 2 is constant where 0 is held, 3 holds a NaN, 4 is held once.
+    rows = [([1.0, 2.0, 5.0, 1.0, 1.0],), ([2.0, 4.0, 5.0, float("nan")],), ([3.0, 7.0, 5.0, 2.0],), ([None, 8.0, 3.0, 5.0],), (None,)]
+    df = spark.createDataFrame(rows, "vec array<double>")
+    got = {(r.i, r.j): r.corr for r in correlation_matrix(spark, df, 5).collect()}
+    assert len(got) == 25 and all(got[i, i] == 1.0 for i in range(5))
+    assert abs(got[0, 1] - np.corrcoef([1, 2, 3], [2, 4, 7])[0, 1]) < 1e-12
+    assert abs(got[1, 2] - np.corrcoef([2, 4, 7, 8], [5, 5, 5, 3])[0, 1]) < 1e-12
+    assert all(math.isnan(got[p]) for p in [(0, 2), (2, 0), (1, 3), (3, 2), (0, 4), (4, 1)])
+    assert correlation_matrix(spark, df.limit(0), 5).where("isnan(corr)").count() == 20

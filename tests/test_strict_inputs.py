@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.functions.geometry import with_wkt_geometry
+from tidewater.functions.geometry import with_geojson_geometry, with_wkt_geometry
 from tidewater.operators.alarms import match_rules, rule_programs
 from tidewater.operators.records import parse_json_lines
 from tidewater.operators.spatial import nearest_shape
@@ -45,3 +45,18 @@ def test_every_point_gets_its_nearest_area(spark):
     points = spark.createDataFrame([(1, 119.001, 0.0), (2, -50.0, 10.0), (3, -160.0, 10.0), (4, 5.0, 0.0005)], "pid long, x double, y double")
     found = {r.pid: (r.sid, round(r.distance, 6)) for r in nearest_shape(spark, points, shapes, "pid", "sid").collect()}
     assert found == {1: (19, 100.0), 2: (99, 0.0), 3: (99, 100.0), 4: (5, 0.0)}
+
+
+def test_only_well_formed_shapes_are_read(spark):
+    """Made-up shapes, half of them broken."""
+    good = ["POINT (1 2)", " point(1 2) ", "MULTIPOINT (1 2, 3 4)", "MULTIPOINT ((1 2), (3 4))", "LINESTRING (0 0, 1 1)",
+            "LINESTRING (" + ", ".join(f"{i} {i}.5" for i in range(50_000)) + ")", "MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)), ((5 5, 6 5, 6 6, 5 5)))"]
+    bad = ["POINT (1 2))", "POINT (1 2) x", "POINT (1,2)", "POINT (1 2 3)", "POINT ((1 2))", "LINESTRING (0 0, 1 1,)", "LINESTRING (0 0 1 1)", "POLYGON (0 0, 1 0, 1 1, 0 0)"]
+    df = spark.createDataFrame([(t, t in good) for t in good + bad], "wkt string, good boolean")
+    assert [r.wkt[:40] for r in with_wkt_geometry(df).where("good != (geometry IS NOT NULL)").collect()] == []
+
+    ring = '[[[0,0],[1,0],[1,1],[0,0]]]'
+    polygon = f'{{"type": "Polygon", "coordinates": {ring}}}'
+    texts = [polygon, f" {polygon} ", polygon + " x", polygon + "}", polygon.replace('"', "'"), f"{polygon},{polygon}", polygon[:-1], f"[{polygon}]"]
+    areas = with_geojson_geometry(spark.createDataFrame(list(enumerate(texts)), "id int, area string"))
+    assert [r.id for r in areas.where("geometry IS NOT NULL").orderBy("id").collect()] == [0, 1]

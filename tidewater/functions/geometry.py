@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.text import one_json_object
+
 KINDS = ("Point", "MultiPoint", "LineString", "MultiLineString", "Polygon", "MultiPolygon")
 WKT_NAMES = {k.upper(): k for k in KINDS}
 
@@ -74,9 +76,23 @@ WKT_NUMBERS = ((r"(?<![0-9.eE])\+(?=[0-9.])", ""), (r"(?<![0-9.eE+-])(-?)0+(?=[0
                (r"(?<![0-9])\.(?=[0-9])", "0."), (r"(?<=[0-9])\.(?![0-9])", ".0"))
 
 
+def _wkt_form() -> str:
+    """The pattern of well-formed WKT. Its loops keep what they took, so they need no stack for long texts."""
+    def listed(item: str) -> str:
+        return rf"\(\s*+{item}(?:\s*+,\s*+{item})*+\s*+\)"
+
+    number = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+"
+    vertex = rf"{number}\s++{number}"
+    ring = listed(vertex)
+    part = listed(ring)
+    return (rf"(?i)^\s*+(?:(?:POINT|LINESTRING|MULTIPOINT)\s*+{ring}|(?:POLYGON|MULTILINESTRING|MULTIPOINT)\s*+{part}"
+            rf"|MULTIPOLYGON\s*+{listed(part)})\s*+$")
+
+
 def _wkt_kind(t: Column) -> Column:
     word = F.upper(F.regexp_extract(t, r"^\s*([A-Za-z]+)\s*\(", 1))
-    return F.element_at(F.create_map(*[x for k, v in WKT_NAMES.items() for x in (F.lit(k), F.lit(v))]), word)
+    return F.element_at(F.create_map(*[x for k, v in WKT_NAMES.items() for x in (F.lit(k), F.lit(v))]),
+                        F.when(t.rlike(_wkt_form()), word))
 
 
 def _wkt_parts_json(t: Column, kind: Column) -> Column:
@@ -121,13 +137,9 @@ def with_geojson_geometry(df: DataFrame, text: str = "area", out: str = "geometr
     to the first. Positions keep their first two numbers. Invalid text
     gives null.
     """
-    schema = T.StructType([T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType()),
-                           T.StructField("_corrupt", T.StringType())])
-    j = F.from_json(F.col(text), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    staged = df.withColumn("_jj", j)
-    ok = (F.col("_jj").isNotNull() & F.col("_jj._corrupt").isNull() & F.ltrim(F.col(text)).startswith("{")
-          & F.col("_jj.type").isin(list(kinds)))
-    kind = F.when(ok, F.col("_jj.type"))
+    schema = T.StructType([T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType())])
+    staged = df.withColumn("_jj", one_json_object(F.col(text), schema))
+    kind = F.when(F.col("_jj.type").isin(list(kinds)), F.col("_jj.type"))
     c = F.col("_jj.coordinates")
     # Normalize positions to their first two numbers after decoding; nest every kind to depth 4.
     parts_json = (F.when(kind.isin("Point"), F.concat(F.lit("[[["), c, F.lit("]]]")))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.text import split_fields
+from tidewater.functions.text import one_json_object, split_fields
 
 
 class Parsed(NamedTuple):
@@ -91,16 +91,6 @@ def _split(staged: DataFrame, keep: Sequence[str], names: Sequence[str], value:
     return Parsed(rows, rejects)
 
 
-def one_json_object(text: Column, schema: T.StructType) -> Column:
-    """The text as a struct, or null unless it is exactly one well-formed JSON object.
-
-    Read as the only element of an array, so that anything after the object is an error too.
-    """
-    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), strict)
-    return F.when(text.rlike(r"^\s*\{") & (F.size(found) == 1), found[0])
-
-
 def parse_json_lines(df: DataFrame, schema: Sequence[tuple[str, str, str]], value: str = "value",
                      keep: Sequence[str] = (), corrupt: str = "corrupt") -> DataFrame:
     """Bind JSON object text to a declared record, keeping a corrupt marker.

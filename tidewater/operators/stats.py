@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+#: Of two components x and y: vectors holding both, entries that aren't finite, sums, least and greatest values.
+_MOMENTS = ("n", "odd", "x", "y", "xx", "yy", "xy", "least_i", "most_i", "least_j", "most_j")
 
 
 def to_vectors(df: DataFrame, values: str = "values", length: str = "vector_length",
@@ -47,50 +54,49 @@ def component_stats(vectors: DataFrame, vec: str = "vec") -> DataFrame:
 def correlation_matrix(spark: SparkSession, vectors: DataFrame, width: int, vec: str = "vec") -> DataFrame:
     """Pearson correlation of every ordered component pair, as rows ``(i, j, corr)``.
 
-    MLlib's ``Correlation`` builds the Gramian with a tree aggregation over
-    the partitions, so only the ``width x width`` matrix reaches the
-    driver. The diagonal is 1.0; a pair involving a constant component is
-    NaN. When some vectors have another length, the matrix is built from
-    pairwise moments instead (each pair over the vectors holding both
-    components), with Spark's numerically stable covariance aggregates.
+    Each pair is taken over the vectors that hold both components: those long enough, with no null
+    there. The diagonal is 1.0. A pair is NaN if one of the two is constant over these vectors, if
+    fewer than two vectors hold both or if an entry isn't finite. Tasks sum moments about a common
+    mean, so only ``width * width`` rows from each task are shuffled.
     """
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Correlation
-
-    check = vectors.agg(F.count(F.lit(1)).alias("n"),
-                        F.count(F.when(F.size(vec) != width, 1)).alias("bad")).first()
-    if check["bad"]:
-        return _pairwise_correlation(spark, vectors, width, vec)
-    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
-                           T.StructField("corr", T.DoubleType())])
-    if check["n"] < 2:
-        m = [[1.0 if i == j else float("nan") for j in range(width)] for i in range(width)]
-    else:
-        dense = vectors.select(array_to_vector(vec).alias("_v"))
-        m = Correlation.corr(dense, "_v", "pearson").first()[0].toArray().tolist()
-    rows = [(i, j, 1.0 if i == j else float(m[i][j])) for i in range(width) for j in range(width)]
-    return spark.createDataFrame(rows, schema)
+    means = vectors.agg(*(F.avg(F.when(F.abs(F.get(vec, F.lit(i))) < float("inf"), F.get(vec, F.lit(i)))) for i in range(width))).first()
+    moments = vectors.where(F.col(vec).isNotNull()).select(F.col(vec).cast("array<double>")) \
+        .mapInArrow(partial(_moments, means=np.array([m or 0.0 for m in means])), ", ".join(["i int", "j int", *(f"{m} double" for m in _MOMENTS)]))
+    grid = spark.range(width * width).select((F.col("id") / width).cast("int").alias("i"), (F.col("id") % width).cast("int").alias("j"))
+    total = grid.unionByName(moments, allowMissingColumns=True).groupBy("i", "j").agg(
+        *((F.min if m.startswith("least") else F.max if m.startswith("most") else F.sum)(m).alias(m) for m in _MOMENTS))
+    varied = (F.col("odd") == 0) & (F.col("least_i") < F.col("most_i")) & (F.col("least_j") < F.col("most_j"))
+    corr = F.expr("(n * xy - x * y) / (sqrt(n * xx - x * x) * sqrt(n * yy - y * y))")
+    return total.select("i", "j", F.when(F.col("i") == F.col("j"), 1.0).when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
+                        .otherwise(float("nan")).alias("corr"))
 
 
-def _pairwise_correlation(spark: SparkSession, vectors: DataFrame, width: int, vec: str) -> DataFrame:
-    x = [F.get(F.col(vec), i) for i in range(width)]
-    aggs = []
-    for i in range(width):
-        for j in range(i + 1, width):
-            both = x[i].isNotNull() & x[j].isNotNull()
-            aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}"),
-                     F.var_pop(F.when(both, x[i])).alias(f"a{i}_{j}"), F.var_pop(F.when(both, x[j])).alias(f"b{i}_{j}")]
-    m = vectors.agg(*aggs).first()
-    rows = []
-    for i in range(width):
+def _moments(batches: Iterable[pa.RecordBatch], means: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums, least and greatest values of each pair of components over the vectors that hold both."""
+    width = len(means)
+    total = None
+    for b in batches:
+        lists = b.column(0)
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        entries = lists.flatten()
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        own = (place < width) & entries.is_valid().to_numpy(zero_copy_only=False)
+        held, x = np.zeros((len(sizes), width)), np.zeros((len(sizes), width))
+        held[row[own], place[own]] = 1
+        x[row[own], place[own]] = entries.to_numpy(zero_copy_only=False)[own]
+        odd = (~np.isfinite(x)).astype(float)
+        x = np.where(odd > 0, 0, x - means) * held
+        low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
         for j in range(width):
-            if i == j:
-                rows.append((i, j, 1.0))
-                continue
-            a, b = min(i, j), max(i, j)
-            c, vi, vj = m[f"c{a}_{b}"], m[f"a{a}_{b}"], m[f"b{a}_{b}"]
-            ok = c is not None and vi is not None and vj is not None and vi > 0 and vj > 0
-            rows.append((i, j, max(-1.0, min(1.0, c / (vi * vj) ** 0.5)) if ok else float("nan")))
-    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
-                           T.StructField("corr", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
+            both = (held * held[:, j:j + 1]) > 0
+            low[:, j], high[:, j] = np.where(both, x, np.inf).min(0, initial=np.inf), np.where(both, x, -np.inf).max(0, initial=-np.inf)
+        sums = np.array([held.T @ held, odd.T @ held + held.T @ odd, x.T @ held, held.T @ x, (x * x).T @ held, held.T @ (x * x), x.T @ x])
+        if total is None:
+            total = sums, low, high
+        else:
+            total = total[0] + sums, np.minimum(total[1], low), np.maximum(total[2], high)
+    if total:
+        sums, low, high = total
+        i, j = np.divmod(np.arange(width * width, dtype=np.int32), np.int32(width))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (i, j, *(m.ravel() for m in (*sums, low, high, low.T, high.T)))], ["i", "j", *_MOMENTS])

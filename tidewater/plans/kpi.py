@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators.stats import component_stats, correlation_matrix, to_vectors
 from tidewater.plans.tables import table
@@ -20,7 +21,7 @@ def kpi_vectors_densify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_component_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, spread and extremes of each KPI vector component."""
-    return component_stats(kpi_vectors_densify(spark, tables_dir))
+    return component_stats(kpi_vectors_densify(spark, tables_dir)).where(F.col("component") < WIDTH)
 
 
 def kpi_correlation_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -45,5 +46,5 @@ COMPONENT_STATS_SQL = f"""
 WITH v AS ({DENSIFY_SQL}), e AS (SELECT vec_id, generate_subscripts(vec, 1) - 1 AS component, unnest(vec) AS x FROM v)
 SELECT CAST(component AS INTEGER) AS component, count(x) AS n, avg(x) AS mean, stddev_pop(x) AS stddev,
        min(x) AS min_value, max(x) AS max_value
-FROM e GROUP BY component
+FROM e WHERE component < {WIDTH} GROUP BY component
 """

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_fields
 from tidewater.operators.joins import join_lines, join_maps
-from tidewater.operators.records import (Field, key_lines, key_maps, lines_to_maps, parse_json_lines,
+from tidewater.operators.records import (Field, key_lines, key_maps, lines_to_maps, map_record, map_records, parse_json_lines,
                                          parse_lines, rows_to_lines, rows_to_maps)
+from tidewater.plans.records import alarm_map, alarm_row, number_vector, reason_map, sql_view_chain, user_record_function
 
 
 def test_split_drops_trailing_empty_fields(spark):
@@ -90,3 +91,26 @@ def test_record_code_leaves_pickling_alone(spark, small_dir):
     assert user_record_function(spark, small_dir).count() > 0
     assert feature_convex_hulls(spark, small_dir).count() > 0
     assert not cloudpickle.list_registry_pickle_by_value()
+
+
+def test_user_code_of_all_four_kinds(spark):
+    # Made-up alarm lines.
+    df = spark.createDataFrame([("s1, Fan_Fail ,roof,2,-1.5",), ("s2",), (None,)], "value string")
+    row, entries = map_record(alarm_row, "bid string, reason string, fields int"), map_record(alarm_map, "map<string, string>")
+    words, vector = map_record(reason_map, "map<string, string>"), map_record(number_vector, "array<double>")
+    got = df.select(row("value").alias("r"), entries("value").alias("m")).select("r.*", "m", words("r"), vector("m")).collect()
+    assert [tuple(r) for r in got] == [
+        ("s1", "fan_fail", 5, {"field2": "roof", "field3": "2", "field4": "-1.5"}, {"fan": "s1", "fail": "s1"}, [2.0, -1.5]),
+        ("s2", None, 1, {}, {}, []), (None, None, 1, {}, {}, [])]
+
+
+def test_user_code_on_batches(spark):
+    doubled = map_records(spark.range(5), lambda batch: batch * 2, "id long")
+    assert sorted(r.id for r in doubled.collect()) == [0, 2, 4, 6, 8]
+
+
+def test_user_sql_over_messages(spark, small_dir):
+    steps = {"own_topics": "SELECT topic, count(*) AS n FROM messages GROUP BY topic", "own_total": "SELECT sum(n) AS n FROM own_topics"}
+    assert sql_view_chain(spark, small_dir, steps).first().n == spark.table("messages").count()
+    assert sql_view_chain(spark, small_dir).columns == ["hour", "reason", "lines", "messages"]
+    assert {len(r.numbers) for r in user_record_function(spark, small_dir).collect()} >= {2}

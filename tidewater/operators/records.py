@@ -191,6 +191,16 @@ def key_maps(df: DataFrame, key: str, m: str = "m", keep: Sequence[str] = ()) ->
                       *keep, m, F.lit("missing key entry").alias("problem")))
 
 
+def map_record(fn: Callable, returns: str) -> Callable[..., Column]:
+    """User code that takes one record and gives one, as a function of columns.
+
+    A record is a line, a row (its fields read as ``row["name"]``), a map or a vector. Batches travel as Arrow, and functions
+    applied one after the other share a pass through Python. Workers import the modules that ``fn``
+    names, as for ``map_records``.
+    """
+    return F.udf(fn, returns, useArrow=True)
+
+
 def map_records(df: DataFrame, fn: Callable, schema: T.StructType | str) -> DataFrame:
     """Apply user code to Arrow batches of records on the executors.
 

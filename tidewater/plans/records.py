@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.records import key_lines, lines_to_maps, map_keys_of, map_records, maps_to_rows
+from tidewater.operators.records import key_lines, lines_to_maps, map_keys_of, map_record, maps_to_rows
 from tidewater.operators.sql import sql_view
 from tidewater.plans.messages import ALARM_TOPIC, KV_TOPIC, MESSAGE_ID, messages, of_topic, quarantined
 from tidewater.session import run_folder
@@ -37,35 +39,57 @@ def alarm_lines_keyed(spark: SparkSession, tables_dir: str, index: int = 6, sep:
     return quarantined(key_lines(msgs, index, sep, keep=MESSAGE_ID), out or run_folder(spark, "alarm_lines_keyed"))
 
 
-def sql_view_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A two-step SQL chain over the message view: alarm lines, then hourly counts per reason."""
-    messages(spark, tables_dir).createOrReplaceTempView("messages")
-    sql_view(spark, """
+#: Alarm lines as fields, then lines and messages of each hour and tidied reason.
+ALARM_REASON_STEPS = {
+    "alarm_fields": """
         SELECT partition, msg_offset, arrived_at, split(value, ',') AS f
-        FROM messages WHERE topic = 'station.alarm' AND value IS NOT NULL""", "alarm_fields")
-    return sql_view(spark, """
+        FROM messages WHERE topic = 'station.alarm' AND value IS NOT NULL""",
+    "alarm_reason_hours": """
         SELECT date_trunc('hour', arrived_at) AS hour, trim(lower(get(f, 1))) AS reason,
                count(*) AS lines, count(DISTINCT partition, msg_offset) AS messages
-        FROM alarm_fields GROUP BY 1, 2""", "alarm_reason_hours")
+        FROM alarm_fields GROUP BY 1, 2""",
+}
+
+
+def sql_view_chain(spark: SparkSession, tables_dir: str, steps: Mapping[str, str] = ALARM_REASON_STEPS) -> DataFrame:
+    """Run the user's SQL step by step and return the last result.
+
+    ``steps`` maps each new view to its SQL, which may read ``messages`` and all earlier views.
+    """
+    messages(spark, tables_dir).createOrReplaceTempView("messages")
+    for view, sql in steps.items():
+        result = sql_view(spark, sql, view)
+    return result
+
+
+def alarm_row(line: str | None) -> dict:
+    """User code, line to row: station, tidied reason and number of fields."""
+    fields = (line or "").split(",")
+    return {"bid": fields[0] or None, "reason": fields[1].strip().lower() if len(fields) > 1 else None, "fields": len(fields)}
+
+
+def alarm_map(line: str | None) -> dict[str, str]:
+    """User code, line to map: what the line says besides station and reason, by its place."""
+    return {f"field{i}": text for i, text in enumerate((line or "").split(",")) if i > 1 and text}
+
+
+def reason_map(row: Mapping) -> dict[str, str]:
+    """User code, row to map: the words of an alarm's reason."""
+    return {word: row["bid"] or "" for word in (row["reason"] or "").split("_") if word}
 
 
-def _normalize_alarm_lines(pdf: pd.DataFrame) -> pd.DataFrame:
-    """User code: split alarm lines and tidy the reason text."""
-    parts = pdf["value"].fillna("").str.split(",", expand=False)
-    out = pd.DataFrame({
-        "partition": pdf["partition"], "msg_offset": pdf["msg_offset"],
-        "bid": parts.map(lambda p: p[0] if len(p) > 0 and p[0] else None),
-        "reason": parts.map(lambda p: p[1].strip().lower() if len(p) > 1 else None),
-        "fields": parts.map(len).astype("int32"),
-    })
-    return out
+def number_vector(entries: dict[str, str]) -> list[float]:
+    """User code, map to vector: all entries that are plain numbers, by name."""
+    return [float(text) for _, text in sorted(entries.items()) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text)]
 
 
 def user_record_function(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User record code run on Arrow batches: alarm line to a tidy row."""
-    msgs = of_topic(messages(spark, tables_dir), ALARM_TOPIC).select("partition", "msg_offset", "value")
-    return map_records(msgs, _normalize_alarm_lines,
-                       "partition int, msg_offset bigint, bid string, reason string, fields int")
+    """Alarm lines through user code of all four kinds: line to row, line to map, row to map, map to vector."""
+    row = map_record(alarm_row, "bid string, reason string, fields int")
+    maps, words, vector = map_record(alarm_map, "map<string, string>"), map_record(reason_map, "map<string, string>"), map_record(number_vector, "array<double>")
+    lines = of_topic(messages(spark, tables_dir), ALARM_TOPIC)
+    made = lines.select("partition", "msg_offset", row("value").alias("row"), maps("value").alias("entries"))
+    return made.select("partition", "msg_offset", "row.*", "entries", words("row").alias("reason_words"), vector("entries").alias("numbers"))
 
 
 KV_MAPS_SQL = """

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidewater.llm import personal_data, quality
@@ -222,3 +223,11 @@ def test_personal_data(spark, nothing):
     clean = {r.doc_id: r.text for r in personal_data.redact(docs, model).collect()}
     assert clean[1].startswith("é [EMAIL], [IP] and 999") and clean[2] is None and clean[4] == "clean 12 words."
     assert personal_data.redact(nothing, personal_data.fit(nothing)).count() == 0
+
+
+def test_personal_data_is_learned_from_all_documents(spark):
+    """Few examples among many documents are enough, wherever they are."""
+    # Made-up addresses; the parts over 255 make every second one invalid.
+    address = F.when(F.col("id") % 2000 == 0, "host 10.2.3.4 up").when(F.col("id") % 2000 == 1, "host 10.2.3.999 up")
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.coalesce(address, F.lit("up")).alias("text"))
+    assert personal_data.fit(docs).sql is not None

@@ -9,6 +9,7 @@ SQL expression, so that documents are scanned once and never shuffled.
 
 from __future__ import annotations
 
+from math import isqrt
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -16,9 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the trees learn from at most, about.
-SAMPLE_DOCUMENTS = 40_000
-#: Share of the added candidates that have to be personal data, by the held-out part of the sample.
+#: Share of the added candidates that have to be personal data, by the held-out documents.
 PRECISION = 0.9
 TREES, DEPTH = 10, 3
 
@@ -114,24 +113,27 @@ def _with_candidates(based: DataFrame) -> DataFrame:
 
 
 def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Model:
-    """Learn from a bounded sample of documents what base spans look like.
+    """Learn from all documents what base spans look like.
 
-    A fifth of the sample sets the threshold. Samples with under 20 examples of either sort give a
-    model that adds nothing.
+    A fifth of the documents sets the threshold, the others fit the trees. Documents with under 20
+    examples of either sort for the trees give a model that adds nothing.
     """
-    share = max(1, -(-docs.count() // SAMPLE_DOCUMENTS))
-    key = F.xxhash64(docs[id_column])
-    sample = docs.where(F.pmod(key, F.lit(share)) == 0).select(key.alias("key"), docs[text_column].alias("text"))
-    rows = _with_candidates(_with_base(sample, "text")).select("key", "_base", F.explode("_candidates").alias("c")).select(
-        "key", F.exists("_base", lambda b: (b["start"] == F.col("c.start")) & (b["kind"] == F.col("c.kind")) & (b["end"] == F.col("c.end"))).cast("double").alias("label"),
-        F.col("c.x").alias("x")).checkpoint()
-    fold = F.pmod(F.xxhash64("key"), F.lit(5)) == 0
-    if min((rows.where(~fold & (F.col("label") == y)).count() for y in (0, 1))) < 20:
+    texts = docs.select((F.pmod(F.xxhash64(docs[id_column]), F.lit(5)) == 0).alias("held_out"), docs[text_column].alias("text"))
+    # An outer explode doesn't test for candidates first, which would look for them twice.
+    found = _with_candidates(_with_base(texts, "text")).select("held_out", "_base", F.explode_outer("_candidates").alias("c")).select(
+        "held_out", F.exists("_base", lambda b: (b["start"] == F.col("c.start")) & (b["kind"] == F.col("c.kind")) & (b["end"] == F.col("c.end"))).cast("double").alias("label"),
+        F.col("c.x").alias("x"))
+    # Equal examples become one with their number as its weight, which teaches the same.
+    rows = found.where("x is not null").groupBy("held_out", "label", "x").agg(F.count("*").alias("n")).checkpoint()
+    known = {r.label: r for r in rows.where("not held_out").groupBy("label").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
+    if min(known[y].n if y in known else 0 for y in (0, 1)) < 20:
         return Model(None, 1.0)
-    train = rows.where(~fold).select("label", array_to_vector("x").alias("features"))
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7).fit(train)
+    train = rows.where("not held_out").select("label", "n", array_to_vector("x").alias("features"))
+    # Bounds of the trees come from the square of maxBins rows, so this many bins take in every row.
+    bins = max(32, isqrt(sum(r.kinds for r in known.values())) + 1)
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7, maxBins=bins, weightCol="n").fit(train)
     sql = _as_sql(trees.toDebugString)
-    steps = rows.where(fold).select(F.round(F.expr(sql), 2).alias("score"), "label").groupBy("score").agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
+    steps = rows.where("held_out").select(F.round(F.expr(sql), 2).alias("score"), "label", "n").groupBy("score").agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("hits"))
     threshold, n, hits = 1.0, 0, 0
     for r in steps.orderBy(F.desc("score")).collect():
         n, hits = n + r.n, hits + r.hits

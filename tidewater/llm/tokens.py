@@ -16,7 +16,7 @@ Spaces = Literal["kept", "dropped"]
 #: Words remembered by a worker; beyond that it starts anew.
 REMEMBERED = 3 << 20
 #: Text that is encoded at a time.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 1 << 20
 _GRAPH = byte_table(range(0x21, 0x7F))
 _LETTER = byte_table(range(0x41, 0x5B), range(0x61, 0x7B))
 _SIGN = _GRAPH & ~_LETTER & ~byte_table(range(0x30, 0x3A))

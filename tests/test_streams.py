@@ -104,3 +104,18 @@ def test_alarm_feed_holds_each_event_once(spark, tables_dir, scratch):
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
     assert got.where("area_ids != ''").count() > 0 and got.where("area_ids is null").count() > 0
+
+
+def test_large_tables_are_replayed_in_more_files_not_larger_ones(spark, scratch, monkeypatch):
+    """The number of batches stays, and so does the order."""
+    monkeypatch.setattr("tidewater.sources.topics.FILE_ROWS", 100)
+    spark.range(4000).selectExpr("'ops.kv' topic", "0 partition", "id msg_offset", "cast(null as string) msg_key", "cast(id as string) value",
+                                 "timestamp_seconds(id) arrived_at").write.parquet(f"{scratch}/topic_messages.parquet")
+    stream, run = streams._replayed(spark, scratch)
+    batches = []
+    stream.writeStream.foreachBatch(lambda b, _: batches.append(b.agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*")).first())) \
+        .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start().awaitTermination()
+    files = spark.read.parquet(f"{run}/source").groupBy("_metadata.file_path").count()
+    assert files.agg(F.max("count")).first()[0] < 250
+    assert len(batches) == 8 and sum(b[2] for b in batches) == 4000
+    assert all(a[1] < b[0] for a, b in zip(batches, batches[1:]))

@@ -114,3 +114,16 @@ def test_user_sql_over_messages(spark, small_dir):
     assert sql_view_chain(spark, small_dir, steps).first().n == spark.table("messages").count()
     assert sql_view_chain(spark, small_dir).columns == ["hour", "reason", "lines", "messages"]
     assert {len(r.numbers) for r in user_record_function(spark, small_dir).collect()} >= {2}
+
+
+def test_each_line_is_split_and_parsed_once(spark):
+    lines = spark.createDataFrame([("a,1,2026-01-01 00:00:00",), ("b,x,2026-01-01 00:00:00",)], "value string")
+    fields = (Field("name"), Field("n", "int"), Field("at", "timestamp", fmt="yyyy-MM-dd HH:mm:ss"))
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    once = plan(lines.select(split_fields("value", ","))).count("split(")
+    for part in parse_lines(lines, fields):
+        assert plan(part).count("split(") == once
+        assert plan(part).count("yyyy-MM-dd") == 1

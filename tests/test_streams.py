@@ -11,6 +11,7 @@ from tidewater.plans import areas, flows, readings, streams
 from tidewater.plans.messages import FLOW_KEY, station_events
 from tidewater.plans.tables import table
 from tidewater.sources.topics import replay, stage_replay
+from tidewater.streaming.batches import STATE_CONF, once_per_message, process_batches
 
 
 def _sums(df):
@@ -119,3 +120,25 @@ def test_large_tables_are_replayed_in_more_files_not_larger_ones(spark, scratch,
     assert files.agg(F.max("count")).first()[0] < 250
     assert len(batches) == 8 and sum(b[2] for b in batches) == 4000
     assert all(a[1] < b[0] for a, b in zip(batches, batches[1:]))
+
+
+def test_state_has_no_more_partitions_than_cores_and_stays_out_of_the_heap(spark, small_dir, scratch):
+    before = {k: spark.conf.get(k, None) for k in ("spark.sql.shuffle.partitions", *STATE_CONF)}
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        msgs = table(spark, small_dir, "topic_messages")
+        stage_replay(spark, msgs, f"{scratch}/src", 2)
+        seen = []
+        archive = streams.archive_topics(replay(spark, f"{scratch}/src"), f"{scratch}/archive", f"{scratch}/cp1")
+        batches = process_batches(once_per_message(replay(spark, f"{scratch}/src")), lambda batch, _: seen.append(
+            batch.sparkSession.conf.get("spark.sql.shuffle.partitions")), f"{scratch}/cp2")
+        for q in (archive, batches):
+            q.awaitTermination()
+            state = q.lastProgress["stateOperators"][0]
+            assert state["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
+            assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+        assert seen == ["40", "40"]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+        assert all(spark.conf.get(k, None) == before[k] for k in STATE_CONF)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before["spark.sql.shuffle.partitions"])

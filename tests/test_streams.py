@@ -142,3 +142,12 @@ def test_state_has_no_more_partitions_than_cores_and_stays_out_of_the_heap(spark
         assert all(spark.conf.get(k, None) == before[k] for k in STATE_CONF)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before["spark.sql.shuffle.partitions"])
+
+
+def test_alarm_streams_parse_a_batch_once(spark, small_dir, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(streams, "process_batches", lambda stream, *a, **k: kept.append(stream.columns))
+    msgs = table(spark, small_dir, "topic_messages")
+    streams.alarm_batches(msgs, None, scratch, scratch)
+    streams.alarm_feed_batches(msgs, None, scratch, scratch)
+    assert all({"bid", "event_time", "problem"} <= set(columns) for columns in kept) and len(kept) == 2

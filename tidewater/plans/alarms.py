@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import alarms as ops
+from tidewater.operators.records import Parsed
 from tidewater.plans.messages import ALARM_TOPIC, messages, of_topic, parse_station_lines, station_events
 from tidewater.plans.tables import table
 from tidewater.session import run_folder
@@ -46,7 +47,11 @@ def alarm_rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alarms_from_messages(msgs: DataFrame, rules: dict[str, DataFrame], run_id: str,
                          run_time=None) -> tuple[DataFrame, DataFrame]:
     """(alarms, quarantined lines) for station.alarm messages and the rule tables."""
-    parsed = parse_station_lines(of_topic(msgs, ALARM_TOPIC), keep=("topic", "partition", "msg_offset"))
+    return alarms_from_events(parse_station_lines(of_topic(msgs, ALARM_TOPIC), keep=("topic", "partition", "msg_offset")), rules, run_id, run_time)
+
+
+def alarms_from_events(parsed: Parsed, rules: dict[str, DataFrame], run_id: str, run_time=None) -> tuple[DataFrame, DataFrame]:
+    """(alarms, quarantined lines) for parsed station.alarm messages, with their ids, and the rule tables."""
     events = parsed.rows.dropDuplicates(["topic", "partition", "msg_offset"])
     active, programs = programs_of(rules)
     matches = ops.match_rules(events, programs, keep=("partition", "msg_offset"))

@@ -123,7 +123,7 @@ def test_each_line_is_split_and_parsed_once(spark):
     def plan(df):
         return df._jdf.queryExecution().optimizedPlan().toString()
 
-    once = plan(lines.select(split_fields("value", ","))).count("split(")
+    once = plan(lines.select(split_fields("value", ",").alias("parts"))).count("split(")
     for part in parse_lines(lines, fields):
         assert plan(part).count("split(") == once
         assert plan(part).count("yyyy-MM-dd") == 1

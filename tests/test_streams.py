@@ -151,3 +151,18 @@ def test_alarm_streams_parse_a_batch_once(spark, small_dir, scratch, monkeypatch
     streams.alarm_batches(msgs, None, scratch, scratch)
     streams.alarm_feed_batches(msgs, None, scratch, scratch)
     assert all({"bid", "event_time", "problem"} <= set(columns) for columns in kept) and len(kept) == 2
+
+
+def test_flows_are_added_to_the_totals_in_one_grouping(spark):
+    """Null keys meet null keys, a repeated flow counts each time, and sums of nulls stay null."""
+    fields = ("source_address string, target_address string, source_port int, target_port int, transport_proto string, application_proto string, "
+              "package_count int, package_size long")
+    a, b, c = ("10.0.0.1", "10.0.0.2", 1, 2, "tcp", "http"), (None,) * 6, ("", None, 1, 2, "udp", None)
+    batch = spark.createDataFrame([(*a, 1, 10), (*a, 1, 10), (*b, 2, None), (*c, None, None)], fields)
+    base = streams.merged_totals(None, batch)
+    more = streams.merged_totals(base, batch.where("package_size is not null or source_address is null"))
+    assert {tuple(r) for r in base.collect()} == {(*a, 2, 20), (*b, 2, None), (*c, None, None)}
+    assert {tuple(r) for r in more.collect()} == {(*a, 4, 40), (*b, 4, None), (*c, None, None)}
+    stored = spark.createDataFrame(base.collect(), base.schema)
+    plan = streams.merged_totals(stored, batch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

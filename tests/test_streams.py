@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, duck
 from tidewater.plans import areas, flows, readings, streams
+from tidewater.plans.alarms import programs_of, rule_tables
 from tidewater.plans.messages import FLOW_KEY, station_events
 from tidewater.plans.tables import table
 from tidewater.sources.topics import replay, stage_replay
@@ -166,3 +167,15 @@ def test_flows_are_added_to_the_totals_in_one_grouping(spark):
     stored = spark.createDataFrame(base.collect(), base.schema)
     plan = streams.merged_totals(stored, batch)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rules_are_joined_once_for_all_uses_in_a_batch(spark, small_dir):
+    """Also where a rule comes twice."""
+    rules = rule_tables(spark, small_dir)
+    rules["alarm_rules"] = rules["alarm_rules"].unionByName(rules["alarm_rules"].where("alarm_rule_status = 1").orderBy("id").limit(3))
+    (active, programs), (own, compiled) = programs_of(rules), programs_of(rules, written=True)
+    for want, got in ((active, own), (programs, compiled)):
+        assert got.columns == want.columns and got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
+        assert "FileScan" in want._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan" not in got._jdf.queryExecution().executedPlan().toString()

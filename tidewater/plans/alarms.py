station_alarm_engine_stream: read and join the rules once a batch

Symptom: Every batch joined the rule tables anew for each use of the rules, and removed repeated messages that the stream had already removed.
Evidence: Over 21,000 messages in 8 batches the job ran 456 stages with 2542 tasks, read 107,170 rows and shuffled 48,499.
Fix: The active rules and their compiled form are written once a batch, after the rule tables are read again. Events go to the rules without a second removal of repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1813 -> 962 s, shuffle 2.59 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4346 -> 2531 s, shuffle 14.75 -> 12.63 GB, spill 0.00 -> 0.00 GB, read 23.39 -> 23.39 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1329 -> 885 s, shuffle 2.65 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import alarms as ops
-from tidewater.operators.records import Parsed
-from tidewater.plans.messages import ALARM_TOPIC, messages, of_topic, parse_station_lines, station_events
+from tidewater.plans.messages import ALARM_TOPIC, MESSAGE_ID, messages, of_topic, parse_station_lines, station_events
 from tidewater.plans.tables import table
-from tidewater.session import run_folder
+from tidewater.session import materialize, run_folder
 from tidewater.sinks.files import write_parquet
 
 RULE_TABLES = ("alarm_rules", "alarm_rule_relations", "alarm_rule_identifications", "alarm_rule_conditions")
@@ -26,9 +25,11 @@ def active_rules_of(t: dict[str, DataFrame]) -> DataFrame:
                             t["alarm_rule_identifications"], t["alarm_rule_conditions"])
 
 
-def programs_of(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    active = active_rules_of(t)
-    return active, ops.rule_programs(active, t["alarm_rule_identifications"], t["alarm_rule_conditions"])
+def programs_of(t: dict[str, DataFrame], written: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The active rules and their programs; ``written`` computes each once, however often they are used."""
+    keep = materialize if written else lambda rules: rules
+    active = keep(active_rules_of(t))
+    return active, keep(ops.rule_programs(active, t["alarm_rule_identifications"], t["alarm_rule_conditions"]))
 
 
 def alarm_active_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,16 +48,14 @@ def alarm_rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alarms_from_messages(msgs: DataFrame, rules: dict[str, DataFrame], run_id: str,
                          run_time=None) -> tuple[DataFrame, DataFrame]:
     """(alarms, quarantined lines) for station.alarm messages and the rule tables."""
-    return alarms_from_events(parse_station_lines(of_topic(msgs, ALARM_TOPIC), keep=("topic", "partition", "msg_offset")), rules, run_id, run_time)
+    parsed = parse_station_lines(of_topic(msgs, ALARM_TOPIC), keep=MESSAGE_ID)
+    events, rejects = (rows.dropDuplicates(list(MESSAGE_ID)) for rows in parsed)
+    return alarms_from_events(events, *programs_of(rules), run_id, run_time), rejects
 
 
-def alarms_from_events(parsed: Parsed, rules: dict[str, DataFrame], run_id: str, run_time=None) -> tuple[DataFrame, DataFrame]:
-    """(alarms, quarantined lines) for parsed station.alarm messages, with their ids, and the rule tables."""
-    events = parsed.rows.dropDuplicates(["topic", "partition", "msg_offset"])
-    active, programs = programs_of(rules)
-    matches = ops.match_rules(events, programs, keep=("partition", "msg_offset"))
-    rejects = parsed.rejects.dropDuplicates(["topic", "partition", "msg_offset"])
-    return ops.raise_alarms(matches, active, run_id, run_time), rejects
+def alarms_from_events(events: DataFrame, active: DataFrame, programs: DataFrame, run_id: str, run_time=None) -> DataFrame:
+    """The alarms that the active rules raise for parsed events, each of which comes once."""
+    return ops.raise_alarms(ops.match_rules(events, programs, keep=("partition", "msg_offset")), active, run_id, run_time)
 
 
 def station_alarm_engine(spark: SparkSession, tables_dir: str, run_id: str | None = None,

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck
+from tidewater.functions.geometry import with_geojson_geometry
 from tidewater.plans import areas, flows, readings, streams
 from tidewater.plans.alarms import programs_of, rule_tables
 from tidewater.plans.messages import FLOW_KEY, station_events
@@ -179,3 +180,19 @@ def test_rules_are_joined_once_for_all_uses_in_a_batch(spark, small_dir):
         assert got.exceptAll(want).count() == 0
         assert "FileScan" in want._jdf.queryExecution().executedPlan().toString()
         assert "FileScan" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stations_of_a_batch_are_looked_up_once(spark):
+    """Stations without a place, with several nodes or none keep their events."""
+    nodes = spark.createDataFrame([
+        ("n2", ["BASE_STATION_LOGIC"], "a", "second", "west", "1.5", "1.5"), ("n1", ["BASE_STATION_LOGIC"], "a", "first", None, "0.5", "0.5"),
+        ("n3", ["BASE_STATION_LOGIC"], "b", "lost", "east", None, "x"), ("n4", ["OTHER"], "c", "other", "east", "0.5", "0.5")],
+        "node_id string, labels array<string>, sys_moid string, attr_itemname string, attr_region string, attr_longitude string, attr_latitude string")
+    square = '{"type":"Polygon","coordinates":[[[0,0],[1,0],[1,1],[0,1],[0,0]]]}'
+    shapes = with_geojson_geometry(spark.createDataFrame([("s", square)], "area_id string, area string"), "area", "geometry")
+    events = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)], "bid string, msg_offset int")
+    fed = streams.with_station_areas(events, nodes, shapes)
+    plan = fed._jdf.queryExecution().optimizedPlan().toString()
+    assert "min_by" not in plan
+    assert sorted(map(tuple, fed.collect()), key=lambda r: r[1]) == [
+        ("a", 1, "first", None, "s"), ("a", 1, "first", None, "s"), ("b", 2, "lost", "east", None), ("c", 3, None, None, None), (None, 4, None, None, None)]
